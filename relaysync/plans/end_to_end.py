@@ -21,7 +21,7 @@ from relaysync.functions.policy import day_count, refresh_policy_expr
 from relaysync.operators import clock, control, replay
 from relaysync.plans import reports
 from relaysync.plans.refresh import PRODUCT_ORDER
-from relaysync.session import new_run_dir
+from relaysync.session import materialize, new_run_dir
 from relaysync.sources import sinks
 from relaysync.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFr
     ).withColumn("_days", F.when(F.col("policy") == "window", F.col("_n")).otherwise(F.lit(0))).drop("_n")
     tb = running.join(rules, "sync_id")
     last_full = tb.where(F.col("policy") == "full").groupBy("_key", "table").agg(F.max("sync_id").alias("_full"))
-    return (
+    return materialize(
         tb.join(last_full, ["_key", "table"], "left")
         .where(F.col("_full").isNull() | (F.col("sync_id") >= F.col("_full")))
         .drop("_full")
@@ -125,7 +125,7 @@ def refresh_reports(
     parts = []
     for name, fn in callbacks.items():
         rows = fn(spark, base).join(refreshed.select("service_id"), "service_id", "left_semi")
-        written = sinks.write_new(rows, f"{run}/reports/{name}", ["service_id"])
+        written = sinks.write_new(rows, f"{run}/reports/{name}")
         counts = written.groupBy("service_id").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
             refreshed.join(counts, "service_id", "left").select(
@@ -159,8 +159,9 @@ def sync_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     )
     sinks.append(log, f"{run}/log", ["phase"])
     summaries = []
+    keys = {"products": "product_id", "check_headers": "check_id", "check_lines": "check_id", "stock_balances": "product_id"}
     for table, target in apply_requested_batches(spark, base).items():
-        written = sinks.write_new(target, f"{run}/{table}", ["target_service"])
+        written = sinks.write_new(target, f"{run}/{table}", ["target_service"], [keys[table]])
         summaries.append(
             written.groupBy(F.col("target_service").alias("service_id")).agg(
                 F.count(F.lit(1)).alias("rows"), F.max("sync_id").alias("newest_sync_id")

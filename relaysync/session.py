@@ -46,3 +46,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make RDD/DataFrame checkpoints land in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small derived tables (such as the list of batches to apply) that a
+    plan reads from several branches; the checkpoint survives executor loss.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,19 +11,34 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Upper bound on rows per output file, so a hot partition value is split into
 # several files instead of one huge one.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# Tasks one partition value of a partitioned write is spread over.
+SALT_BUCKETS = 8
+
 
 def write_table(
     df: DataFrame,
     path: str,
     mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> None:
-    """Write ``df`` as Parquet; ``mode`` is ``errorifexists``, ``append`` or ``overwrite``."""
+    """Write ``df`` as Parquet; ``mode`` is ``errorifexists``, ``append`` or ``overwrite``.
+
+    With ``partition_by`` and ``cluster_by``, rows are hash-partitioned on the
+    partition columns plus a salt taken from the ``cluster_by`` keys: each
+    partition value lands in at most ``SALT_BUCKETS`` tasks (so it gets few
+    files), and a value holding a large share of the rows is still spread over
+    that many tasks.
+    """
+    if partition_by and cluster_by:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in cluster_by]), F.lit(SALT_BUCKETS))
+        df = df.repartition(*[F.col(c) for c in partition_by], salt)
     w = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -48,9 +63,11 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return read_back(df, path)
 
 
-def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_new(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet and return it read back."""
-    write_table(df, path, "errorifexists", partition_by)
+    write_table(df, path, "errorifexists", partition_by, cluster_by)
     return read_back(df, path)
 
 
@@ -70,5 +87,6 @@ def clustered_write(
     """
     keys = [*partition_by, *sort_by]
     laid = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    write_table(laid, path, mode, partition_by)
+    w = laid.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    w.partitionBy(*partition_by).parquet(path)
     return read_back(df, path)
