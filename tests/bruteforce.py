@@ -34,6 +34,10 @@ def valid_batches(base: str) -> list[tuple]:
     return rows
 
 
+def columns(base: str, name: str) -> list[str]:
+    return [d[0] for d in _con(base).execute(f"SELECT * FROM {name} LIMIT 0").description]
+
+
 def table(base: str, name: str) -> list[dict]:
     res = _con(base).execute(f"SELECT * FROM {name}")
     cols = [d[0] for d in res.description]
@@ -65,7 +69,7 @@ def _freeze(row, cols):
 
 def window_upsert(base, rows_table, key, date_cols, order):
     rows = table(base, rows_table)
-    cols = list(rows[0].keys()) if rows else []
+    cols = columns(base, rows_table)
     by_sync = {}
     for r in rows:
         by_sync.setdefault(r["sync_id"], set()).add(_freeze(r, cols))
@@ -92,7 +96,7 @@ def window_upsert(base, rows_table, key, date_cols, order):
 def child_purge_append(base):
     headers = table(base, "check_headers")
     lines = table(base, "check_lines")
-    hcols = list(headers[0].keys())
+    hcols = columns(base, "check_headers")
     h_by_sync, l_by_sync = {}, {}
     for r in headers:
         h_by_sync.setdefault(r["sync_id"], set()).add(_freeze(r, hcols))
