@@ -74,7 +74,7 @@ def seed_business_week(spark: SparkSession, base: str, existing_path: str | None
     services = read_table(spark, base, "services")
     schema = "service_id string, wd int, business boolean"
     existing = (
-        spark.read.schema(schema).parquet(existing_path)
+        spark.read.schema(schema).parquet(existing_path).select("service_id", "wd", "business")
         if existing_path is not None
         else spark.createDataFrame([], schema)
     )
