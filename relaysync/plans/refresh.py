@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaysync.functions.ordering import greatest_row
-from relaysync.operators import load, purge
+from relaysync.operators import load, purge, sequence
 from relaysync.session import new_run_dir
 from relaysync.sources import sinks
 from relaysync.sources.tables import read_table
@@ -88,24 +88,30 @@ def stock_balance_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_version_history(spark: SparkSession, base: str) -> DataFrame:
-    """One row per change of a product's name, unit or price, with its batch range."""
+    """One row per change of a product's name, unit or price, with its batch range.
+
+    The per-product sequence is walked in sync_id blocks (see
+    ``operators.sequence``), so a product delivered by most batches is still
+    spread over many tasks.
+    """
     products = read_table(spark, base, "products")
     per_batch = greatest_row(
         products, ["product_id", "sync_id"], ["modified_at", "created_at", "price", "name", "unit", "service_id"]
+    ).select("product_id", "sync_id", "name", "unit", "price")
+    prev = sequence.previous_row(per_batch, ["product_id"], "sync_id", ["name", "unit", "price"])
+    same = (
+        F.col("_prev_name").eqNullSafe(F.col("name"))
+        & F.col("_prev_unit").eqNullSafe(F.col("unit"))
+        & F.col("_prev_price").eqNullSafe(F.col("price"))
     )
-    w = Window.partitionBy("product_id").orderBy("sync_id")
-    changed = ~(
-        F.lag("name").over(w).eqNullSafe(F.col("name"))
-        & F.lag("unit").over(w).eqNullSafe(F.col("unit"))
-        & F.lag("price").over(w).eqNullSafe(F.col("price"))
-    ) | F.lag("sync_id").over(w).isNull()
-    starts = per_batch.withColumn("_start", changed).where("_start")
-    return starts.select(
+    starts = prev.where(~F.col("_has_prev") | ~same).select("product_id", "sync_id", "name", "unit", "price")
+    nxt = sequence.next_value(starts, ["product_id"], "sync_id")
+    return nxt.select(
         "product_id",
         F.col("sync_id").alias("valid_from_sync"),
-        F.lead("sync_id").over(w).alias("valid_to_sync"),
+        F.col("_next").alias("valid_to_sync"),
         "name",
         "unit",
         "price",
-        F.lead("sync_id").over(w).isNull().alias("is_current"),
+        F.col("_next").isNull().alias("is_current"),
     )
