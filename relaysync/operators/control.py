@@ -3,18 +3,11 @@ and the new sync state of each service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaysync.functions.keys import norm_key, phrase_is
-from relaysync.functions.policy import (
-    MONTHS_PHRASE,
-    YEARS_PHRASE,
-    comment_number,
-    day_count,
-    is_full,
-    refresh_policy_expr,
-)
+from relaysync.functions.keys import norm_key
+from relaysync.functions.policy import comment_number, day_count, refresh_policy_expr
 
 MISMATCH = "execution parameters do not match"
 NO_LOCAL_DATE = "no local date"
