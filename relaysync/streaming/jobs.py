@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -235,7 +236,12 @@ CHECKS_TARGET_SCHEMA = (
     "opened_at timestamp_ntz, closed_at timestamp_ntz, modified_at timestamp_ntz, total decimal(18,2), "
     "guests int, payment_code string, rev_center string"
 )
-APPLIED_SCHEMA = "_key string, last_applied bigint"
+# Per service: last applied batch and the epoch holding its current target.
+POINTER_SCHEMA = "_key string, last_applied bigint, target_epoch bigint"
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def start_check_rows(spark: SparkSession, headers_landing: str, staged: str, checkpoint: str) -> StreamingQuery:
@@ -251,6 +257,16 @@ def start_check_rows(spark: SparkSession, headers_landing: str, staged: str, che
     )
 
 
+def current_check_targets(spark: SparkSession, out: str, pointers: DataFrame) -> DataFrame:
+    """Each service's target as of its pointer's epoch (``target_service`` + check columns)."""
+    try:
+        t = spark.read.schema(f"{CHECKS_TARGET_SCHEMA}, _svc string, epoch bigint").parquet(f"{out}/target")
+    except AnalysisException:
+        return spark.createDataFrame([], CHECKS_TARGET_SCHEMA)
+    p = pointers.select(F.col("_key").alias("_svc"), F.col("target_epoch").alias("epoch"))
+    return t.join(p, ["_svc", "epoch"], "left_semi").select(*_names(CHECKS_TARGET_SCHEMA))
+
+
 def start_check_sync(
     spark: SparkSession,
     batches_landing: str,
@@ -260,39 +276,47 @@ def start_check_sync(
     out: str,
     checkpoint: str,
     days: int = 5,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Apply landing batch registrations to the per-service checks targets.
 
     Registrations are the markers: a batch applies once its registration lands
     (its rows are staged first).  Per micro-batch, the new valid batches above
-    each service's last applied sync_id are replayed onto the previous target
-    in sync_id order; the new target and the applied ids are written as the
-    micro-batch's epoch, partitioned by service.
+    each service's last applied sync_id are replayed, in sync_id order, onto
+    that service's current target.  Only the services touched are rewritten,
+    as ``target/epoch=N/_svc=<service>``; the pointer table, written last, says
+    which epoch holds each service's target, so a crash between the two writes
+    leaves the previous state in force and the rerun of the epoch completes it.
     """
-    regs = read_stream(spark, batches_landing, "sync_batches")
+    regs = read_stream(spark, batches_landing, "sync_batches", files_per_trigger)
     rows_schema = SCHEMAS["check_headers"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        target = epochs.read_latest(s, f"{out}/target", CHECKS_TARGET_SCHEMA, before=epoch_id)
-        applied = epochs.read_latest(s, f"{out}/applied", APPLIED_SCHEMA, before=epoch_id)
+        pointers = epochs.read_latest(s, f"{out}/pointers", POINTER_SCHEMA, before=epoch_id)
         valid = clock.valid_batches(batch, services, stores)
-        fresh = valid.join(applied, "_key", "left").where(
+        fresh = valid.join(pointers.select("_key", "last_applied"), "_key", "left").where(
             F.col("sync_id") > F.coalesce("last_applied", F.lit(-(2**62)))
         ).drop("last_applied")
-        if fresh.isEmpty():
+        ids = [r.sync_id for r in fresh.select("sync_id").collect()]
+        if not ids:
             return
-        rows = s.read.schema(rows_schema).parquet(staged_rows).join(fresh.select("sync_id"), "sync_id", "left_semi")
-        new_target = replay.replay_window_upsert(
-            fresh, rows.distinct(), ["check_id"], ["opened_at", "modified_at"], days, initial=target
+        touched = fresh.select("_key").distinct()
+        current = current_check_targets(s, out, pointers).join(
+            touched.withColumnRenamed("_key", "_t"), F.lower(F.rtrim("target_service")) == F.col("_t"), "left_semi"
         )
-        new_applied = (
-            applied.unionByName(fresh.groupBy("_key").agg(F.max("sync_id").alias("last_applied")))
-            .groupBy("_key")
-            .agg(F.max("last_applied").alias("last_applied"))
+        rows = s.read.schema(rows_schema).parquet(staged_rows).where(F.col("sync_id").isin(ids))
+        new_target = replay.replay_window_upsert(
+            fresh, rows.distinct(), ["check_id"], ["opened_at", "modified_at"], days, initial=current
+        ).withColumn("_svc", F.lower(F.rtrim("target_service")))
+        target = epochs.epoch_path(f"{out}/target", epoch_id)
+        if not epochs.exists(s, target):
+            new_target.select(*_names(CHECKS_TARGET_SCHEMA), "_svc").write.partitionBy("_svc").parquet(target)
+        moved = fresh.groupBy("_key").agg(F.max("sync_id").alias("last_applied")).withColumn(
+            "target_epoch", F.lit(epoch_id).cast("bigint")
         )
-        epochs.write_epoch(new_target.select(*_names(CHECKS_TARGET_SCHEMA)), f"{out}/target", epoch_id)
-        epochs.write_epoch(new_applied, f"{out}/applied", epoch_id)
+        new_pointers = pointers.join(moved.select("_key"), "_key", "left_anti").unionByName(moved)
+        epochs.write_epoch(new_pointers, f"{out}/pointers", epoch_id)
 
     return (
         regs.writeStream.foreachBatch(apply)
@@ -302,11 +326,9 @@ def start_check_sync(
     )
 
 
-def _names(schema: str) -> list[str]:
-    return [c.split()[0] for c in schema.split(", ")]
-
-
 def read_check_targets(spark: SparkSession, out: str) -> DataFrame:
-    t = epochs.read_latest(spark, f"{out}/target", CHECKS_TARGET_SCHEMA)
+    """The current per-service checks targets, with ``service_id`` the batch's service."""
+    pointers = epochs.read_latest(spark, f"{out}/pointers", POINTER_SCHEMA)
+    t = current_check_targets(spark, out, pointers)
     cols = [c for c in _names(CHECKS_TARGET_SCHEMA) if c not in ("target_service", "service_id")]
     return t.select(F.col("target_service").alias("service_id"), *cols)
