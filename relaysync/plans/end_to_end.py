@@ -98,7 +98,7 @@ def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFra
     )
     lines = replay.replay_child_purge_append(
         of("check_lines"), headers_in, read_table(spark, base, "check_lines"), "check_id",
-        ["opened_at", "modified_at"], "_days", parent_batches=of("check_headers"),
+        ["opened_at", "modified_at"], "_days", parent_batches=of("check_headers"), parent_days="_days",
     )
     stock = replay.replay_period_append(
         of("stock_balances"), read_table(spark, base, "stock_balances"), "ano", "mes", policy="policy"

@@ -51,6 +51,8 @@ def _date(v):
 
 
 def _in_window(row, cols, d, days=5):
+    if days <= 0:
+        return False
     lo = d - dt.timedelta(days=days)
     for c in cols:
         x = _date(row[c])
@@ -93,7 +95,7 @@ def window_upsert(base, rows_table, key, date_cols, order):
     return out
 
 
-def child_purge_append(base):
+def child_purge_append(base, header_days=5, line_days=5):
     headers = table(base, "check_headers")
     lines = table(base, "check_lines")
     hcols = columns(base, "check_headers")
@@ -108,9 +110,9 @@ def child_purge_append(base):
         key = service.lower().rstrip()
         h = heads.setdefault(key, {})
         ls = kept.setdefault(key, [])
-        hit = {c for c, r in h.items() if _in_window(r, ["opened_at", "modified_at"], d)}
+        hit = {c for c, r in h.items() if _in_window(r, ["opened_at", "modified_at"], d, line_days)}
         ls[:] = [(svc, r) for svc, r in ls if r["check_id"] not in hit]
-        for c in hit:
+        for c in [c for c, r in h.items() if _in_window(r, ["opened_at", "modified_at"], d, header_days)]:
             del h[c]
         best = {}
         for t in h_by_sync.get(sync_id, ()):
