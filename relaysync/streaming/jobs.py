@@ -216,18 +216,37 @@ def start_product_upsert(spark: SparkSession, products_landing: str, out: str, c
     )
 
 
+PRODUCT_LOG_SCHEMA = (
+    "product_id bigint, sync_id bigint, modified_at timestamp_ntz, created_at timestamp_ntz, "
+    "price decimal(18,4), name string, unit string, service_id string"
+)
+
+
 def read_product_target(spark: SparkSession, out: str) -> DataFrame:
-    cols = "product_id bigint, " + ", ".join(
-        f"{c} {t}" for c, t in [
-            ("sync_id", "bigint"), ("modified_at", "timestamp_ntz"), ("created_at", "timestamp_ntz"),
-            ("price", "decimal(18,4)"), ("name", "string"), ("unit", "string"), ("service_id", "string"),
-        ]
-    )
-    changes = epochs.read_all(spark, out, cols).drop(epochs.EPOCH)
-    cur = greatest_row(changes, ["product_id"], PRODUCT_ORDER)
+    """The current keyed product target: the newest snapshot plus later change-log epochs."""
+    snap = epochs.read_all(spark, f"{out}/_snapshot", PRODUCT_LOG_SCHEMA)
+    upto = snap.agg(F.max(epochs.EPOCH)).first()[0]
+    changes = epochs.read_all(spark, out, PRODUCT_LOG_SCHEMA)
+    if upto is not None:
+        snap = snap.where(F.col(epochs.EPOCH) == F.lit(upto))
+        changes = changes.where(F.col(epochs.EPOCH) > F.lit(upto)).unionByName(snap)
+    cur = greatest_row(changes.drop(epochs.EPOCH), ["product_id"], PRODUCT_ORDER)
     return cur.select("product_id", "sync_id", "service_id", "name", "unit", "price", "created_at", "modified_at")
 
 
+def compact_product_log(spark: SparkSession, out: str) -> None:
+    """Fold the change log into a snapshot at its newest epoch, so readers skip older epochs.
+
+    The snapshot folder starts with an underscore, which Spark's file listing
+    of the log ignores; older epochs are left in place for retention to handle.
+    """
+    newest = epochs.read_all(spark, out, PRODUCT_LOG_SCHEMA).agg(F.max(epochs.EPOCH)).first()[0]
+    if newest is None:
+        return
+    cur = read_product_target(spark, out).select(*_names(PRODUCT_LOG_SCHEMA))
+    epochs.write_epoch(cur, f"{out}/_snapshot", newest)
+
+
 # ---------------------------------------------------------------------------
 # Checks sync: window purge then upsert, per service, as batches land
 
