@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relaysync.session import new_run_dir
 
-from . import bpe, packing, quality, toxicity, urls, warc
+from . import bpe, packing, quality, simhash, toxicity, urls, warc
 
 SEQUENCE_TOKENS = 2048
 # From this probability on, a document counts as good or as toxic.
@@ -111,3 +111,10 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint every text and group those whose fingerprints are near."""
+    found = simhash.near_duplicates(table(spark, base, "documents"), "doc_id", "text")
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
