@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relaysync.session import new_run_dir
 
-from . import bpe, packing, quality, simhash, toxicity, urls, warc
+from . import bpe, html_text, packing, quality, simhash, topk, toxicity, urls, warc
 
 SEQUENCE_TOKENS = 2048
 # From this probability on, a document counts as good or as toxic.
@@ -118,3 +118,18 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, base, "documents"), "doc_id", "text")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches, in 1/256 steps, of every fiftieth vector."""
+    raw = F.transform("embedding", lambda x: x.cast("double"))
+    sound = ~F.exists(raw, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.when(sound, F.transform(raw, lambda x: F.floor(256 * x)))
+    return topk.top_k(table(spark, base, "embeddings"), "vec_id", steps, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    pages = table(spark, base, "pages")
+    found = html_text.extract(pages, "page_id", "url", "html", urls.host(F.col("url")))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
