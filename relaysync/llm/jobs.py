@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relaysync.session import new_run_dir
 
-from . import bpe, html_text, packing, quality, simhash, topk, toxicity, urls, warc
+from . import bpe, hmm, html_text, packing, quality, simhash, topk, toxicity, urls, warc
 
 SEQUENCE_TOKENS = 2048
 # From this probability on, a document counts as good or as toxic.
@@ -133,3 +133,12 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     pages = table(spark, base, "pages")
     found = html_text.extract(pages, "page_id", "url", "html", urls.host(F.col("url")))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Score every text by a language model learnt from nine of ten folds."""
+    held_out = F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    found = hmm.score(table(spark, base, "documents"), "doc_id", "text", ~held_out)
+    return found.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
