@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import slices, stored
 
 STATES = 8
 PASSES = 2
@@ -33,8 +33,8 @@ SMOOTH = 0.1
 GUESS_ROWS, GUESS_TOKENS, GUESS_PASSES = 1000, 600, 25
 # The token after the last word of each text.
 END = b""
-HELD_WORDS = 1_000_000
-GROUP_TOKENS = 1_000_000
+HELD_WORDS = 300_000
+GROUP_TOKENS = 500_000
 CODED = (
     "key {kind}, row long, training boolean, n_tokens long, symbols binary, common_known long, common_log double, "
     "rare array<struct<word: binary, n: long>>"
@@ -188,9 +188,8 @@ def score(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, mass = table.value
         logs = np.log10(mass)
-        rare = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
-        for batch in batches:
-            coded = []
+        for batch in (part for whole in batches for part in slices(whole)):
+            coded, rare_words, rare_counts, ends_at = [], [], [], [0]
             for text in batch["text"]:
                 words = tokens(text.as_py())
                 found = list(map(numbers.get, words))
@@ -198,12 +197,16 @@ def score(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
                 ends = {w: zlib.crc32(w[-3:]) % ENDINGS for w in others}
                 symbols = np.array([ends[w] if i is None else i for w, i in zip(words, found, strict=True)], np.uint16)
                 usual = symbols[symbols >= ENDINGS]
-                coded.append((len(words), symbols.tobytes(), len(usual), float(logs[usual].sum()), list(others.items())))
-            size, symbols, known, log, others = zip(*coded, strict=True) if coded else ((),) * 5
+                coded.append((len(words), symbols.tobytes(), len(usual), float(logs[usual].sum())))
+                rare_words += others.keys()
+                rare_counts += others.values()
+                ends_at.append(len(rare_words))
+            size, symbols, known, log = zip(*coded, strict=True) if coded else ((),) * 4
+            rare = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(rare_counts, pa.int64())], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [batch["key"], batch["row"], batch["training"], pa.array(size, pa.int64()), pa.array(symbols, pa.binary()),
                  pa.array(known, pa.int64()), pa.array(log, pa.float64()),
-                 pa.array([[{"word": w, "n": n} for w, n in o] for o in others], rare)],
+                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), rare)],
                 ["key", "row", "training", "n_tokens", "symbols", "common_known", "common_log", "rare"],
             )
 
@@ -221,7 +224,7 @@ def score(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A rare word's share among the words with its ending divides by their mass.
         logs = np.where(np.arange(len(table.value[1])) < ENDINGS, np.log10(table.value[1]), 0)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts = read(batch["symbols"])
             found = final.value.log10(texts) - [float(logs[t].sum()) for t in texts]
             yield pa.RecordBatch.from_arrays(
@@ -263,7 +266,7 @@ def _learn(texts: DataFrame, model: Model, common: np.ndarray) -> Model:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 + STATES + symbols, STATES))
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             part = shared.value.expected([np.frombuffer(x.as_py(), np.uint16) for x in batch["symbols"]])
             total += np.vstack(part)
         used = np.flatnonzero(total.any(1))

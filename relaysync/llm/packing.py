@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import slices, stored
 
 # Distinct words that a worker remembers before it starts afresh.
 CACHED_WORDS = 500_000
@@ -86,9 +86,7 @@ def pieces(docs: DataFrame, key: str, text: Column, definition: str, capacity: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared.value)
         for batch in batches:
-            step = max(1, len(batch) * (1 << 24) // max(1 << 24, batch.nbytes))
-            for at in range(0, len(batch), step):
-                part = batch.slice(at, step)
+            for part in slices(batch):
                 rows, numbers, chunks = [], [], []
                 for row, ids in enumerate(encoder.encode(part["text"].to_pylist())):
                     ids += closing

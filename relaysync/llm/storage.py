@@ -1,7 +1,10 @@
-"""Intermediate tables that several later steps read."""
+"""Intermediate tables that several later steps read, and slices of Arrow batches."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from relaysync.session import new_run_dir
@@ -15,3 +18,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, f"llm/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most_bytes``, so that what is made of long texts fits memory."""
+    step = max(1, len(batch) * most_bytes // max(most_bytes, batch.nbytes))
+    for at in range(0, len(batch), step):
+        yield batch.slice(at, step)
