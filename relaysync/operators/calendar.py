@@ -75,7 +75,7 @@ def covering_range(dates: DataFrame, col: str, start, end) -> tuple[dt.date, dt.
     if lo is not None and lo < start:
         start = dt.date(lo.year, 1, 1)
     if hi is not None and hi >= end:
-        end = dt.date(hi.year + 1, 1, 1)
+        end = dt.date(hi.year + 1, 1, 1) if hi.year < dt.MAXYEAR else dt.date.max
     return start, end
 
 

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relaysync.functions.ordering import greatest_row
-
-CHECK_COLUMNS = [
-    "check_id", "sync_id", "service_id", "business_date", "opened_at", "closed_at",
-    "modified_at", "total", "guests", "payment_code", "rev_center",
-]
-
 
 def current_checks(headers: DataFrame) -> DataFrame:
-    """Per check_id the version with the greatest sync_id; exact repeats count once."""
-    return greatest_row(headers, ["check_id"], ["sync_id"])
+    """Per check_id the version with the greatest sync_id; exact repeats count once.
+
+    Rows of a check and batch are copies, so any of them will do, and a report
+    reads only the columns it uses.
+    """
+    newest = Window.partitionBy("check_id").orderBy(F.desc("sync_id"))
+    return headers.withColumn("_nth", F.row_number().over(newest)).where(F.col("_nth") == 1).drop("_nth")
 
 
 def sale_lines(lines: DataFrame) -> DataFrame:

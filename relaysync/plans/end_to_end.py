@@ -52,8 +52,9 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFrame:
     """Batches that run, one row per (batch, policy name): ``sync_id, _key, service_id,
-    local_date, table, policy, _days``; batches before a service's last full
-    refresh of a table are dropped, since that refresh empties the target."""
+    local_date, table, policy, _days, live``.  A table that a batch doesn't name
+    has the policy ``none``: its rows load and nothing is purged.  Rows of batches
+    before a service's last full refresh of a table aren't live: it empties the target."""
     valid = clock.valid_batches(
         read_table(spark, base, "sync_batches"),
         read_table(spark, base, "services"),
@@ -70,12 +71,19 @@ def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFr
         "table",
         refresh_policy_expr("_r.comment1", "_r.comment2").alias("policy"),
         day_count("_r.comment1").alias("_n"),
-    ).withColumn("_days", F.when(F.col("policy") == "window", F.col("_n")).otherwise(F.lit(0))).drop("_n")
-    tb = running.join(rules, "sync_id")
+    )
+    tables = F.explode(F.array(*map(F.lit, POLICY_NAMES.values()))).alias("table")
+    tb = (
+        running.select("*", tables)
+        .join(rules, ["sync_id", "table"], "left")
+        .withColumn("policy", F.coalesce("policy", F.lit("none")))
+        .withColumn("_days", F.when(F.col("policy") == "window", F.col("_n")).otherwise(F.lit(0)))
+        .drop("_n")
+    )
     last_full = tb.where(F.col("policy") == "full").groupBy("_key", "table").agg(F.max("sync_id").alias("_full"))
     return materialize(
         tb.join(last_full, ["_key", "table"], "left")
-        .where(F.col("_full").isNull() | (F.col("sync_id") >= F.col("_full")))
+        .withColumn("live", F.col("_full").isNull() | (F.col("sync_id") >= F.col("_full")))
         .drop("_full")
     )
 
@@ -85,20 +93,23 @@ def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFra
     tb = table_batches(spark, base, _outcomes(spark, base))
 
     def of(table: str) -> DataFrame:
-        return tb.where(F.col("table") == POLICY_NAMES[table])
+        return tb.where((F.col("table") == POLICY_NAMES[table]) & F.col("live"))
 
+    # Headers of before a full refresh had their lines purged while they were there.
+    parents = tb.where(F.col("table") == POLICY_NAMES["check_headers"])
     order = [c for c in PRODUCT_ORDER if c not in ("sync_id", "service_id")]
     products = replay.replay_window_upsert(
-        of("products"), read_table(spark, base, "products").distinct(), ["product_id"],
+        of("products"), read_table(spark, base, "products"), ["product_id"],
         ["created_at", "modified_at"], "_days", order,
     )
-    headers_in = read_table(spark, base, "check_headers").distinct()
+    headers_in = read_table(spark, base, "check_headers")
     headers = replay.replay_window_upsert(
         of("check_headers"), headers_in, ["check_id"], ["opened_at", "modified_at"], "_days"
     )
     lines = replay.replay_child_purge_append(
         of("check_lines"), headers_in, read_table(spark, base, "check_lines"), "check_id",
-        ["opened_at", "modified_at"], "_days", parent_batches=of("check_headers"), parent_days="_days",
+        ["opened_at", "modified_at"], "_days", parent_batches=parents, parent_days="_days",
+        parent_resets=parents.where(F.col("policy") == "full"),
     )
     stock = replay.replay_period_append(
         of("stock_balances"), read_table(spark, base, "stock_balances"), "ano", "mes", policy="policy"
@@ -170,7 +181,7 @@ def sync_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     services = read_table(spark, base, "services")
     state = control.advance_sync_state(services, outcomes.where(F.col("phase") == "final"))
     sinks.write_new(state, f"{run}/sync_state")
-    refresh_reports(spark, base, outcomes, run).collect()
+    sinks.write_new(refresh_reports(spark, base, outcomes, run), f"{run}/report_runs")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -22,8 +22,12 @@ def test_field_list_prunes_columns(spark, small_dir):
 
 
 def test_report_reads_only_needed_columns(spark, small_dir):
-    plan = _plan(reports.weekly_sales_calendar(spark, small_dir))
-    assert "guests" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    # The plan's text shortens long schemas, so this asks the scans themselves.
+    plan = reports.weekly_sales_calendar(spark, small_dir)._jdf.queryExecution().sparkPlan()
+    leaves = plan.collectLeaves()
+    read = {f for i in range(leaves.size()) if "check_headers" in leaves.apply(i).toString()
+            for f in leaves.apply(i).schema().fieldNames()}
+    assert read and read <= {"check_id", "sync_id", "service_id", "business_date", "total"}
 
 
 def test_previous_business_day_broadcasts_the_calendar(spark, small_dir):
