@@ -23,7 +23,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Distinct chunks that a worker remembers before it starts afresh.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 400_000
 # A space between two visible characters: no split pattern reaches across it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Texts of other characters, or with white space in a row, are cut the careful way:
@@ -188,7 +188,7 @@ def coder_of(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
-def _groups(texts: pa.Array, most: int = 1 << 24) -> Iterator[list[str | None]]:
+def _groups(texts: pa.Array, most: int = 1 << 23) -> Iterator[list[str | None]]:
     """Slices of about ``most`` bytes, so that long texts don't pile up in memory."""
     size = max(1, len(texts) * most // max(most, texts.nbytes))
     for at in range(0, len(texts), size):

@@ -147,7 +147,7 @@ def main_part(root: Element) -> tuple[list[Element], bool]:
             element = ahead.pop()
             if element.name == wanted and not marked(element, False):
                 found.append(element)
-            elif element.name not in DROPPED:
+            elif not marked(element, False):
                 ahead += [c for c in reversed(element.children) if isinstance(c, Element)]
         if found:
             return found, True

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: Column, most: int) -> DataFrame:
-    """At most ``most`` labelled rows of ``docs``: label (0 or 1) and text.
+    """At most ``most`` labelled documents: label (0 or 1) and text.
 
     Labels are taken in the order of a hash of their key, so the choice is
     random but repeatable.  Keys with a null label or two different ones don't
-    count.  The labels chosen are broadcast: their number is bounded.
+    count, and a key that repeats in ``docs`` counts once, with its smallest text.
+    The labels chosen are broadcast: their number is bounded.
     """
     chosen = (
         labels.groupBy(F.col(key).alias("__key"))
@@ -22,4 +23,5 @@ def sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: Colum
         .select("__key", "label")
     )
     texts = docs.select(F.col(key).alias("__key"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(chosen), "__key").select("label", "text").limit(most)
+    found = texts.join(F.broadcast(chosen), "__key").groupBy("__key")
+    return found.agg(F.min("label").alias("label"), F.min("text").alias("text")).drop("__key")

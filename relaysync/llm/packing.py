@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from .storage import slices, stored
 
 # Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+# Words given to the library at once; what it returns takes far more memory than ids.
+ENCODED_WORDS = 5_000
 PIECE = "piece int, start long, length long, ids binary"
 SLOT = "length long, first long, last long, base long, each long, at long"
 
@@ -55,12 +57,11 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:  # keep those that come back
             self.known = {w: self.known[w] for w in seen & self.known.keys()}
         new = list(seen.difference(self.known))
-        for word, coded in zip(
-            new,
-            self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False),
-            strict=True,
-        ):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        for at in range(0, len(new), ENCODED_WORDS):
+            words = new[at : at + ENCODED_WORDS]
+            texts_of = [w.decode("utf-8", "replace") for w in words]
+            for word, coded in zip(words, self.tokenizer.encode_batch_fast(texts_of, add_special_tokens=False), strict=True):
+                self.known[word] = np.array(coded.ids, "<u4").tobytes()
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in cut]
 

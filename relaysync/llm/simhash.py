@@ -24,6 +24,7 @@ from .storage import stored
 
 BLOCKS = 8
 SEED = 42
+OPEN_PAIRS = 250_000
 
 
 def fingerprint(text: bytes | None, shingle: int = 3) -> int:
@@ -104,13 +105,20 @@ def _smallest(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
-def shard_links(points: np.ndarray, radius: int, chunk: int = 2048) -> Iterator[tuple[int, int]]:
+def shard_links(points: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
     """Links that connect the points of a shard which are connected within it, one per point."""
     points = np.unique(points.view(np.uint64))
     tree, root = Tree(points), np.arange(len(points))
+    # So many queries at a time that few pairs are open at once, whatever the shard's size.
+    chunk, near, held = max(1, OPEN_PAIRS // len(points)), [], 0
     for at in range(0, len(points), chunk):
         query, node = tree.within(points[at : at + chunk], radius)
-        root = _smallest(np.append(root, query + at), np.append(np.arange(len(points)), node), len(points))
+        near.append((query + at, node))
+        held += len(query)
+        if held > OPEN_PAIRS or at + chunk >= len(points):
+            query, node = (np.concatenate(x) for x in zip(*near, strict=True))
+            root = _smallest(np.append(root, query), np.append(np.arange(len(points)), node), len(points))
+            near, held = [], 0
     values = points.view(np.int64)
     for i in np.flatnonzero(root != np.arange(len(points))):
         yield int(values[i]), int(values[root[i]])

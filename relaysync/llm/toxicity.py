@@ -22,7 +22,7 @@ from .labelled import sample
 
 SAMPLE_ROWS = 20_000
 MOST_FEATURES = 8192
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Bytes of a longer word that are a feature of their own.
 PREFIXES = range(5, 11)
