@@ -7,6 +7,7 @@ length; every piece then takes the place with its rank within its length.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from .storage import slices, stored
 
 # Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 # Words given to the library at once; what it returns takes far more memory than ids.
 ENCODED_WORDS = 5_000
 PIECE = "piece int, start long, length long, ids binary"
@@ -69,6 +70,8 @@ class WordEncoder:
 @lru_cache(maxsize=2)
 def encoder_of(definition: str) -> WordEncoder:
     """One per worker and vocabulary, shared by all its tasks."""
+    # Spark already gives every core a task; threads of the library would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
