@@ -20,8 +20,9 @@ from .storage import slices, stored
 
 # Distinct words that a worker remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
-# Words given to the library at once; what it returns takes far more memory than ids.
-ENCODED_WORDS = 5_000
+# Words given to the library at once; what it returns takes far more memory than ids,
+# and is quicker to make while it fits the processor's caches.
+ENCODED_WORDS = 100
 PIECE = "piece int, start long, length long, ids binary"
 SLOT = "length long, first long, last long, base long, each long, at long"
 
