@@ -1,52 +1,71 @@
-"""Epoch-partitioned result folders written from ``foreachBatch``.
+"""Result folders written from ``foreachBatch``, one epoch per micro-batch.
 
-A micro-batch that is re-run after a failure has the same epoch id; when its
-partition already exists the write is skipped, so a replay changes nothing.
+Every attempt to write an epoch has a folder of its own, and a row in the
+``_commits`` table names the attempt that counts.  That row is written once the
+data is complete, so readers never see an attempt that a crash cut short.  A
+micro-batch that runs again has the same epoch id: it writes a new attempt, or
+nothing if the epoch is committed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+ATTEMPT = "attempt"
+COMMITS = f"{EPOCH} bigint, {ATTEMPT} string"
 
 
-def epoch_path(path: str, epoch_id: int) -> str:
-    return f"{path}/{EPOCH}={int(epoch_id)}"
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty if nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def commits(spark: SparkSession, path: str) -> DataFrame:
+    """The attempt that counts for each epoch written below ``path``."""
+    return _read(spark, f"{path}/_commits", COMMITS)
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
-    """Write ``df`` as partition ``epoch_id`` unless that epoch was written already."""
-    target = epoch_path(path, epoch_id)
-    if exists(df.sparkSession, target):
+def commit(spark: SparkSession, path: str, epoch_id: int, attempt: str) -> None:
+    """Make ``attempt`` the data of its epoch; one row in one file, so it is all or nothing."""
+    spark.createDataFrame([(int(epoch_id), attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{path}/_commits")
+
+
+def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as epoch ``epoch_id`` unless that epoch is committed already.
+
+    Even then ``df`` is computed, as a stream with state fails if a micro-batch isn't.
+    """
+    spark = df.sparkSession
+    if not commits(spark, path).where(F.col(EPOCH) == int(epoch_id)).isEmpty():
+        df.write.format("noop").mode("overwrite").save()
         return
-    df.write.mode("errorifexists").parquet(target)
+    attempt = uuid.uuid4().hex
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{EPOCH}={int(epoch_id)}/{ATTEMPT}=a{attempt}")
+    commit(spark, path, epoch_id, f"a{attempt}")
 
 
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every epoch's rows with an ``epoch`` column; empty if nothing was written."""
-    try:
-        return spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {EPOCH} bigint")
+    """Every committed epoch's rows with an ``epoch`` column; empty if nothing was written."""
+    rows = _read(spark, path, f"{schema}, {COMMITS}")
+    return rows.join(commits(spark, path), [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest epoch's rows (optionally the newest before ``before``), without ``epoch``."""
-    df = read_all(spark, path, schema)
+    known = commits(spark, path)
     if before is not None:
-        df = df.where(F.col(EPOCH) < before)
-    newest = df.agg(F.max(EPOCH)).first()[0]
+        known = known.where(F.col(EPOCH) < before)
+    newest = known.orderBy(F.desc(EPOCH)).first()
     if newest is None:
         return spark.createDataFrame([], schema)
-    return df.where(F.col(EPOCH) == F.lit(newest)).drop(EPOCH)
+    return _read(spark, f"{path}/{EPOCH}={newest[EPOCH]}/{ATTEMPT}={newest[ATTEMPT]}", schema)

@@ -6,7 +6,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -278,10 +277,7 @@ def start_check_rows(spark: SparkSession, headers_landing: str, staged: str, che
 
 def current_check_targets(spark: SparkSession, out: str, pointers: DataFrame) -> DataFrame:
     """Each service's target as of its pointer's epoch (``target_service`` + check columns)."""
-    try:
-        t = spark.read.schema(f"{CHECKS_TARGET_SCHEMA}, _svc string, epoch bigint").parquet(f"{out}/target")
-    except AnalysisException:
-        return spark.createDataFrame([], CHECKS_TARGET_SCHEMA)
+    t = epochs.read_all(spark, f"{out}/target", f"{CHECKS_TARGET_SCHEMA}, _svc string")
     p = pointers.select(F.col("_key").alias("_svc"), F.col("target_epoch").alias("epoch"))
     return t.join(p, ["_svc", "epoch"], "left_semi").select(*_names(CHECKS_TARGET_SCHEMA))
 
@@ -303,7 +299,7 @@ def start_check_sync(
     (its rows are staged first).  Per micro-batch, the new valid batches above
     each service's last applied sync_id are replayed, in sync_id order, onto
     that service's current target.  Only the services touched are rewritten,
-    as ``target/epoch=N/_svc=<service>``; the pointer table, written last, says
+    as one epoch partitioned by service; the pointer table, written last, says
     which epoch holds each service's target, so a crash between the two writes
     leaves the previous state in force and the rerun of the epoch completes it.
     """
@@ -317,20 +313,19 @@ def start_check_sync(
         fresh = valid.join(pointers.select("_key", "last_applied"), "_key", "left").where(
             F.col("sync_id") > F.coalesce("last_applied", F.lit(-(2**62)))
         ).drop("last_applied")
-        ids = [r.sync_id for r in fresh.select("sync_id").collect()]
-        if not ids:
+        if fresh.isEmpty():
             return
         touched = fresh.select("_key").distinct()
         current = current_check_targets(s, out, pointers).join(
             touched.withColumnRenamed("_key", "_t"), F.lower(F.rtrim("target_service")) == F.col("_t"), "left_semi"
         )
-        rows = s.read.schema(rows_schema).parquet(staged_rows).where(F.col("sync_id").isin(ids))
+        rows = s.read.schema(rows_schema).parquet(staged_rows).join(fresh.select("sync_id"), "sync_id", "left_semi")
         new_target = replay.replay_window_upsert(
             fresh, rows.distinct(), ["check_id"], ["opened_at", "modified_at"], days, initial=current
         ).withColumn("_svc", F.lower(F.rtrim("target_service")))
-        target = epochs.epoch_path(f"{out}/target", epoch_id)
-        if not epochs.exists(s, target):
-            new_target.select(*_names(CHECKS_TARGET_SCHEMA), "_svc").write.partitionBy("_svc").parquet(target)
+        epochs.write_epoch(
+            new_target.select(*_names(CHECKS_TARGET_SCHEMA), "_svc"), f"{out}/target", epoch_id, partition_by=("_svc",)
+        )
         moved = fresh.groupBy("_key").agg(F.max("sync_id").alias("last_applied")).withColumn(
             "target_epoch", F.lit(epoch_id).cast("bigint")
         )
