@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .storage import slices, stored
 
 # Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 # Words given to the library at once; what it returns takes far more memory than ids,
 # and is quicker to make while it fits the processor's caches.
 ENCODED_WORDS = 100
