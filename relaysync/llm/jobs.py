@@ -48,15 +48,15 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Place every document's tokens in training sequences of 2,048 tokens."""
-    return pack_documents(table(spark, base, "documents"))
+    return pack_documents(table(spark, base, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
+    """The documents' pieces with their token ids (little-endian 32-bit integers) and places."""
     cut = packing.pieces(docs, "doc_id", F.col("text"), vocabulary("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    small = cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(small, SEQUENCE_TOKENS).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
-    )
+    return packing.pack(cut, SEQUENCE_TOKENS)
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

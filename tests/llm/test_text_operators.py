@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from relaysync.llm import bpe, hmm, jobs, packing, quality, toxicity
 from pyspark.sql import functions as F
 
@@ -59,6 +60,16 @@ def test_packing_places_every_token_once(odd):
     assert packing.pack(cut.drop("ids").limit(0), 64).count() == 0
 
 
+def test_packed_documents_hold_their_tokens(odd):
+    known, width = library("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS
+    expected = Counter()
+    for text in ODD_TEXTS:
+        ids = [*known.encode(text or "", add_special_tokens=False).ids, 0]
+        expected.update((at, tuple(ids[at : at + width])) for at in range(0, len(ids), width))
+    found = corpus_pipeline.packed(odd.sparkSession, odd, "").collect()
+    assert Counter((r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == expected
+
+
 def test_plan_wastes_little():
     histogram = {length: 7 for length in range(1, 65)}
     rows = packing.plan(histogram, 64)
