@@ -8,14 +8,13 @@ nearly all of its labelled URLs are bad.  Built-in functions only.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
-# Levels of the tree; what lies deeper belongs to its ancestor's template.
-DEPTH = 3
 # Standard deviations from the siblings' common rate that keep a branch apart.
 APART = 1.96
 # A branch needs so many URLs to stay apart.
@@ -52,8 +51,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def shape(path: Column) -> Column:
-    """The first segments of a path, joined by slashes, with ``*`` for variable ones."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """The segments of a path, joined by slashes, with ``*`` for variable ones."""
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.array_join(F.transform(parts, lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s)), "/")
 
 
@@ -63,16 +62,27 @@ def path_templates(urls: DataFrame) -> DataFrame:
     ``urls`` has host, shape and bad (1, 0 or null if not labelled).  URLs are
     summed up by shape first, so a host's size doesn't matter afterwards.
     """
-    nodes = stored(
+    ahead = stored(
         urls.groupBy("host", "shape").agg(
             F.count("*").alias("n"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
         ),
         "shapes",
     ).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        nodes = nodes.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
-        branches = nodes.groupBy("host", "template", "segment").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        siblings = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    depth = F.when(F.col("shape") == "", 0).otherwise(F.size(F.split("shape", "/")))
+    level, finished = 0, []
+    while True:
+        segment = F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit(""))
+        nodes = ahead.withColumn("segment", segment)
+        branches = nodes.groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("shapes")
+        )
+        # No branch can stay apart, here or further down, in a group that is small, has one shape, or is all good or all bad.
+        siblings = (
+            branches.groupBy("host", "template")
+            .agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.sum("shapes").alias("shapes"))
+            .where((F.col("all_n") >= SUPPORT) & (F.col("shapes") > 1) & F.col("all_bad").between(1, F.col("all_n") - 1))
+            .select("host", "template", "all_n", "all_bad", F.lit(True).alias("mixed"))
+        )
         rate = F.col("all_bad") / F.col("all_n")
         spread = F.sqrt(rate * (1 - rate) / F.col("n"))
         apart = (
@@ -80,13 +90,25 @@ def path_templates(urls: DataFrame) -> DataFrame:
             .where((F.col("n") >= SUPPORT) & (F.abs(F.col("bad") / F.col("n") - rate) > APART * spread))
             .select("host", "template", "segment", F.lit(True).alias("apart"))
         )
-        step = F.when(F.col("segment") == "", "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        step = (
+            F.when(F.col("mixed").isNull(), F.repeat(F.lit("/*"), depth - level))
+            .when(F.col("segment") == "", "")
+            .when(F.col("apart"), F.concat(F.lit("/"), "segment"))
+            .otherwise("/*")
+        )
+        level += 1
         nodes = stored(
-            nodes.join(apart, ["host", "template", "segment"], "left")
-            .withColumn("template", F.concat("template", step))
-            .drop("segment", "apart"),
+            nodes.join(siblings.select("host", "template", "mixed"), ["host", "template"], "left")
+            .join(apart, ["host", "template", "segment"], "left")
+            .withColumns({"template": F.concat("template", step), "open": F.col("mixed").isNotNull() & (depth >= level)})
+            .drop("segment", "mixed", "apart"),
             "branches",
         )
+        finished.append(nodes.where(~F.col("open")).drop("open"))
+        ahead = nodes.where("open").drop("open")
+        if ahead.isEmpty():
+            break
+    nodes = reduce(DataFrame.unionByName, finished)
     purity = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     judged = nodes.groupBy("host", "template").agg(
         F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), purity.alias("purity")

@@ -70,6 +70,14 @@ def test_a_template_of_bad_urls_is_rejected(spark):
     assert {r["shape"]: r.rejected for r in urls.path_templates(df).collect()} == {"shop/*": True, "news/*": False}
 
 
+def test_sections_deep_in_a_path_have_templates_of_their_own(spark):
+    shapes = {"*/*/*/casino/*": 1, "*/*/*/news/*": 0, "*/*/*/*/a/b/c/spam/x": 1, "*/*/*/*/a/b/c/ham/x": 0, "*": 0, "": 0}
+    rows = [("h", shape, bad) for shape, bad in shapes.items() for _ in range(40)]
+    found = urls.path_templates(spark.createDataFrame(rows, "host string, shape string, bad int")).collect()
+    assert {r["shape"]: r.rejected for r in found} == {shape: bad == 1 for shape, bad in shapes.items()}
+    assert spark.range(1).select(urls.shape(F.lit("/2024/05/12/casino/x"))).first()[0] == "*/*/*/casino/x"
+
+
 def test_components_of_near_fingerprints(spark):
     r = random.Random(2)
     prints = [r.getrandbits(64) for _ in range(5)]
