@@ -33,6 +33,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rb rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that aren't blocks of their own.
+UNCOUNTED = INLINE | VOID
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 DROPPED = frozenset(
     "script style template noscript head title nav footer aside form button select option textarea input iframe object "
@@ -155,23 +157,20 @@ def main_part(root: Element) -> tuple[list[Element], bool]:
 
 
 def subtrees(root: Element) -> tuple[int, bool, set[int]]:
-    """The page's longest block of text, whether it has an article, and the hashes of its blocks."""
+    """The hash of the page's main text, whether it has an article, and the hashes of its blocks."""
     hashed(root)
     parts, in_article = main_part(root)
-    found, longest, ahead = set(), (-1, 0), list(parts)
+    found, ahead = set(), list(parts)
     while ahead:
-        element = ahead.pop()
-        own = 0
-        for child in element.children:
-            if isinstance(child, str):
-                own += len(child)
-            elif child.name in INLINE:
-                own += sum(len(x) for x in child.children if isinstance(x, str))
-            elif child.name not in VOID and not marked(child, in_article):
+        for child in ahead.pop().children:
+            if isinstance(child, Element) and child.name not in UNCOUNTED and not marked(child, in_article):
                 found.add(child.digest)
                 ahead.append(child)
-        longest = max(longest, (own, element.digest))
-    return longest[1], in_article, found
+    text = xxhash.xxh64()
+    for part in parts:
+        for block in text_blocks(part, in_article, frozenset()):
+            text.update(block + "\n")
+    return text.intdigest(), in_article, found
 
 
 def text_blocks(part: Element, in_article: bool, template: frozenset[int] | set[int]) -> Iterator[str]:
@@ -214,27 +213,27 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
 def site_templates(pages: DataFrame) -> DataFrame:
     """(host, template): hashes of the subtrees that recur across each host's pages.
 
-    ``pages`` has host and html.  Pages whose longest block is the same count
+    ``pages`` has host and html.  Pages whose whole main text is the same count
     once, so copies of an article don't make it a template.  A host has few
     template subtrees, as each lies on a large share of its pages.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes, longest, articles = [], [], [], []
+            hosts, hashes, texts, articles = [], [], [], []
             for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-                block, in_article, found = subtrees(parse(page.as_py()))
+                text, in_article, found = subtrees(parse(page.as_py()))
                 for digest in {0, *found}:  # 0 counts the host's pages
                     hosts.append(host)
                     hashes.append(digest - (1 << 63))
-                    longest.append(block - (1 << 63))
+                    texts.append(text - (1 << 63))
                     articles.append(in_article)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(longest, pa.int64()), pa.array(articles, pa.bool_())],
-                ["host", "digest", "longest", "article"],
+                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(texts, pa.int64()), pa.array(articles, pa.bool_())],
+                ["host", "digest", "text", "article"],
             )
 
-    seen = pages.select("host", "html").mapInArrow(count, "host string, digest long, longest long, article boolean")
+    seen = pages.select("host", "html").mapInArrow(count, "host string, digest long, text long, article boolean")
     counts = stored(
         seen.distinct().groupBy("host", "digest").agg(F.count("*").alias("n"), F.max("article").alias("article")), "subtrees"
     )

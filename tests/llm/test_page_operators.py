@@ -31,6 +31,16 @@ def test_site_template_goes(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i} of {i * i}" for i in range(20)} | {99: ""}
 
 
+def test_notices_longer_than_the_articles_go(spark):
+    notices = f"<div>{'All prices without warranty. ' * 9}</div><div>{'Opinions are those of the authors. ' * 8}</div>"
+    rows = [(i, f"http://a.b/{i}", f"<article><p>Story {i}</p>{notices}</article>") for i in range(20)]
+    # Copies of one article on a site of its own.
+    rows += [(i, f"http://c.d/{i}", "<article><p>The same story</p><p>again</p></article>") for i in range(20, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_text.extract(pages, "page_id", "url", "html", urls.host(F.col("url"))).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" if i < 20 else "The same story again" for i in range(40)}
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     texts = {1: "é" * 40 + "WARC/1.0\r\nWARC/1.0\r\n\r\nfoo", 2: "", 3: None, None: "zz", 5: "zz"}
     pages = spark.createDataFrame([(k, "u\r\nx", t) for k, t in texts.items()], "page_id long, url string, html string")
