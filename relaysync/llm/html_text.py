@@ -11,6 +11,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -40,13 +41,18 @@ DROPPED = frozenset(
     "script style template noscript head title nav footer aside form button select option textarea input iframe object "
     "embed svg math canvas audio video map dialog menu noembed noframes xmp".split()
 )
-# Words in a class, id or role that name parts other than the main text.
+# Names of classes, ids and roles of parts other than the main text, alone or joined, as in "cookie-notice".
 PARTS = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments commentlist complementary "
     "consent contentinfo cookie cookies copyright disqus footer form gdpr header masthead menu menubar modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promoted promotion related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+# Words that may stand beside them, as in "site-footer"; any other, as in "no-sidebar", makes another name.
+BESIDE = frozenset("area bar block box buttons links list section site wrapper".split())
+NAMING = PARTS | BESIDE
+# Parts of other authors, which aren't main text however long they are.
+REPLIES = frozenset("comment comments commentlist disqus replies respond".split())
 # Start tags that end an open element of the given kinds.
 _BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -60,8 +66,8 @@ LISTS = frozenset("ul ol dl table article section div main body".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-zA-Z!?])[^>]*\Z", re.S
 )
-_NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -71,6 +77,9 @@ class Element:
     attributes: str = ""
     children: list[Element | str] = field(default_factory=list)
     digest: int = 0
+    size: int = 0
+    # Whether it holds most of the page's text.
+    central: bool = False
 
 
 def parse(page: str | None) -> Element:
@@ -115,19 +124,55 @@ def parse(page: str | None) -> Element:
             open_.append(element)
         elif name not in VOID and not token[3].endswith("/"):
             open_.append(element)
+    find_centre(root)
     return root
 
 
+def find_centre(root: Element) -> None:
+    """Note which elements hold most of the page's text, so that no class name or form drops it."""
+
+    def measure(element: Element) -> int:
+        for child in element.children:
+            if isinstance(child, str):
+                element.size += len(child.strip())
+            elif (child.name == "form" or child.name not in DROPPED) and not (
+                described(child.attributes)[0] or described(child.attributes)[1] & REPLIES
+            ):
+                element.size += measure(child)
+        return element.size
+
+    half, element = measure(root) / 2, root
+    while element:
+        element.central = True
+        element = next((c for c in element.children if isinstance(c, Element) and c.size > half), None)
+
+
+@lru_cache(maxsize=1000)
+def described(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether attributes hide their element, and the words that name it as other than main text."""
+    known: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        known.setdefault(name.lower(), "".join(values))  # the first of a name counts
+    unseen = "hidden" in known or known.get("aria-hidden", "").lower() == "true" or bool(_UNSEEN.search(known.get("style", "")))
+    found: set[str] = set()
+    for name in " ".join(known.get(a, "") for a in ("class", "id", "role")).lower().split():
+        words = set(_WORD.findall(name))
+        if words <= NAMING:
+            found |= words & PARTS
+    return unseen, frozenset(found)
+
+
 def marked(element: Element, in_article: bool) -> bool:
     """Whether the tag or its attributes say that this isn't main text."""
+    if element.name == "form" and element.central:
+        return described(element.attributes)[0]
     if element.name in DROPPED or (element.name == "header" and not in_article):
         return True
     if not element.attributes or element.name in ("html", "body", "main"):
         return False
-    if _HIDDEN.search(element.attributes):
-        return True
-    named = {w for m in _NAMED.finditer(element.attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-    found = named & PARTS
+    unseen, found = described(element.attributes)
+    if unseen or element.central:
+        return unseen
     # An article's own header holds its title.
     return bool(found - {"header"} if in_article else found)
 

@@ -24,6 +24,17 @@ def test_main_text_of_odd_pages():
     assert html_text.main_text("<div>" * 5000 + "x") == "x"
 
 
+def test_names_of_wrappers_dont_drop_the_article():
+    for start in (
+        "<div class='content-sidebar-wrap'>", "<article class='post no-sidebar'>", "<div data-title='The hidden cost'>",
+        "<div class=widget>", "<form action='/'>", "<div title='display: none'>",
+    ):
+        page = f"<body>{start}<p>The whole story of the day</p><div class='site-footer'>foot</div></body>"
+        assert html_text.main_text(page) == "The whole story of the day", start
+    for start in ("<div hidden>", "<div aria-hidden=true>", "<div style='display: none'>", "<div id=comments>"):
+        assert html_text.main_text(f"<p>Story</p>{start}Much longer than the story</div>") == "Story", start
+
+
 def test_site_template_goes(spark):
     rows = [(i, f"http://a.b/{i}", f"<body><div><p>Buy our shoes</p></div><div><p>Story {i} of {i * i}</p></div>") for i in range(20)]
     pages = spark.createDataFrame([*rows, (99, None, None)], "page_id long, url string, html string")
