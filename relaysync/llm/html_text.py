@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-# A subtree is template from so many pages of its host on, and this share of them.
+# A subtree is template from so many different pages of its host on, and this share of them.
 LEAST_PAGES = 5
 SHARE = 0.3
 # Inside an article, where texts may repeat a passage, the share must be this high.
 ARTICLE_SHARE = 0.6
+# On so many different pages a text is template whatever their share, so that large hosts
+# aren't judged more mildly.  Texts under LONG characters, such as a table's "yes", recur by chance.
+MANY_PAGES, LONG = 100, 40
 
 # Elements nest no deeper; what lies below belongs to the last one.
 DEEPEST = 300
@@ -201,15 +204,15 @@ def main_part(root: Element) -> tuple[list[Element], bool]:
     return [root], False
 
 
-def subtrees(root: Element) -> tuple[int, bool, set[int]]:
-    """The hash of the page's main text, whether it has an article, and the hashes of its blocks."""
+def subtrees(root: Element) -> tuple[int, bool, dict[int, bool]]:
+    """The hash of the page's main text, whether it has an article, and its blocks' hashes and whether they are long."""
     hashed(root)
     parts, in_article = main_part(root)
-    found, ahead = set(), list(parts)
+    found, ahead = {}, list(parts)
     while ahead:
         for child in ahead.pop().children:
             if isinstance(child, Element) and child.name not in UNCOUNTED and not marked(child, in_article):
-                found.add(child.digest)
+                found[child.digest] = child.size >= LONG
                 ahead.append(child)
     text = xxhash.xxh64()
     for part in parts:
@@ -255,39 +258,48 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
     return " ".join(t for part in parts for t in text_blocks(part, in_article, template))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the subtrees that recur across each host's pages.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(page, template): hashes of those subtrees of each page that recur across its host's pages.
 
-    ``pages`` has host and html.  Pages whose whole main text is the same count
-    once, so copies of an article don't make it a template.  A host has few
-    template subtrees, as each lies on a large share of its pages.
+    ``pages`` has page (equal for equal rows), host and html.  Pages whose whole
+    main text is the same count once, so copies of an article don't make it a
+    template.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, hashes, texts, articles = [], [], [], []
-            for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+            rows, hashes, texts, articles, lengths = [], [], [], [], []
+            for row, page in enumerate(batch["html"]):
                 text, in_article, found = subtrees(parse(page.as_py()))
-                for digest in {0, *found}:  # 0 counts the host's pages
-                    hosts.append(host)
+                for digest, long in {0: False, **found}.items():  # 0 counts the host's pages
+                    rows.append(row)
                     hashes.append(digest - (1 << 63))
                     texts.append(text - (1 << 63))
                     articles.append(in_article)
+                    lengths.append(long)
+            taken = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(hashes, pa.int64()), pa.array(texts, pa.int64()), pa.array(articles, pa.bool_())],
-                ["host", "digest", "text", "article"],
-            )
-
-    seen = pages.select("host", "html").mapInArrow(count, "host string, digest long, text long, article boolean")
+                [batch["page"].take(taken), batch["host"].take(taken), pa.array(hashes, pa.int64()),
+                 pa.array(texts, pa.int64()), pa.array(articles, pa.bool_()), pa.array(lengths, pa.bool_())],
+                ["page", "host", "digest", "text", "article", "long"],
+            )
+
+    kinds = "page long, host string, digest long, text long, article boolean, long boolean"
+    seen = stored(pages.select("page", "host", "html").mapInArrow(count, kinds), "subtrees")
+    either = [F.max("article").alias("article"), F.max("long").alias("long")]
     counts = stored(
-        seen.distinct().groupBy("host", "digest").agg(F.count("*").alias("n"), F.max("article").alias("article")), "subtrees"
-    )
+        seen.groupBy("host", "digest", "text").agg(*either).groupBy("host", "digest").agg(F.count("*").alias("n"), *either)
+        .where(F.col("n") >= LEAST_PAGES),
+        "counts",
+    )
     first = -(1 << 63)
     totals = counts.where(F.col("digest") == first).select("host", F.col("n").alias("pages"))
-    share = F.when(F.col("article"), ARTICLE_SHARE).otherwise(SHARE)
-    recurring = (F.col("digest") != first) & (F.col("n") >= F.greatest(F.lit(LEAST_PAGES), share * F.col("pages")))
-    common = counts.where(F.col("n") >= LEAST_PAGES).join(totals, "host").where(recurring)
-    return stored(common.groupBy("host").agg(F.collect_list("digest").alias("template")), "templates")
+    share = F.when(F.col("article"), ARTICLE_SHARE).otherwise(SHARE) * F.col("pages")
+    enough = (F.col("n") >= share) | (F.col("long") & (F.col("n") >= MANY_PAGES))
+    common = counts.where(F.col("digest") != first).join(totals, "host").where(enough).select("host", "digest")
+    return stored(
+        seen.join(common, ["host", "digest"]).groupBy("page").agg(F.collect_set("digest").alias("template")), "templates"
+    )
 
 
 def extract(pages: DataFrame, key: str, url: str, page: str, host: Column) -> DataFrame:
@@ -296,7 +308,8 @@ def extract(pages: DataFrame, key: str, url: str, page: str, host: Column) -> Da
     ``host`` names the site whose pages share a template.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(page).alias("html"), host.alias("host"))
-    known = site_templates(rows)
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
+    known = page_templates(rows)
 
     @F.arrow_udf("string")
     def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -309,6 +322,6 @@ def extract(pages: DataFrame, key: str, url: str, page: str, host: Column) -> Da
                 pa.string(),
             )
 
-    joined = rows.join(known, "host", "left")
+    joined = rows.join(known, "page", "left")
     found = text.asNondeterministic()("html", "template")  # so that it runs once a row
     return joined.select(F.col("key").alias(key), F.col("url").alias(url), found.alias("text"))

@@ -52,6 +52,17 @@ def test_notices_longer_than_the_articles_go(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i}" if i < 20 else "The same story again" for i in range(40)}
 
 
+def test_a_notice_on_many_pages_of_a_large_site_goes(spark):
+    notice = "<p>Our summer sale of garden furniture ends on Sunday</p>"
+    rows = [(i, f"http://a.b/{i}", f"<article><p>Story {i}</p><p>yes</p>{notice if i % 3 else ''}</article>") for i in range(300)]
+    rows = [(i, u, h if i % 2 else h.replace("<p>yes</p>", "")) for i, u, h in rows]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_text.extract(pages.where("page_id % 3 = 0 or page_id < 180"), "page_id", "url", "html", urls.host(F.col("url")))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Story {i}" + " yes" * (i % 2) for i in range(300) if i % 3 == 0 or i < 180
+    }
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     texts = {1: "é" * 40 + "WARC/1.0\r\nWARC/1.0\r\n\r\nfoo", 2: "", 3: None, None: "zz", 5: "zz"}
     pages = spark.createDataFrame([(k, "u\r\nx", t) for k, t in texts.items()], "page_id long, url string, html string")
