@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 from .storage import slices, stored
 
 STATES = 8
-PASSES = 2
+# Passes go on while they gain so much in the log10 probability of a token.
+SETTLED = 0.002
 # A frequent word makes up at least 1/FREQUENT of all tokens, so there are at most as many.
 FREQUENT = 50_000
 ENDINGS = 1024
 SMOOTH = 0.1
-# The first guess of the states comes from so many texts of at most so many tokens;
-# the passes over all texts replace it.
-GUESS_ROWS, GUESS_TOKENS, GUESS_PASSES = 1000, 600, 25
+# Every stretch of so many tokens counts for one of the states that the passes start from.
+STRETCH = 500
 # The token after the last word of each text.
 END = b""
 HELD_WORDS = 300_000
@@ -115,10 +115,17 @@ class Model:
             result[group] = np.bincount(column, np.log10(scale, dtype=np.float64), len(group))
         return result
 
-    def expected(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected counts of starts, moves and emissions, by the backward recursion."""
+    def expected(
+        self, texts: list[np.ndarray], logs: list[float] | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected counts of starts, moves and emissions, by the backward recursion.
+
+        The texts' log10 probabilities, summed by group, are added to ``logs``.
+        """
         starts, moves, emits = np.zeros(len(self.start)), np.zeros(self.move.shape), np.zeros(self.emit.shape)
         for _, (symbols, begin, emitted, state, scale) in self.forward(texts):
+            if logs is not None:
+                logs.append(float(np.log10(scale, dtype=np.float64).sum()))
             emitted /= scale[:, None]
             ahead = np.ones_like(state)  # what follows, given the state
             back, places = np.ascontiguousarray(self.move.T), begin.tolist()
@@ -144,16 +151,39 @@ def estimate(starts: np.ndarray, moves: np.ndarray, emits: np.ndarray, common: n
     )
 
 
-def first_guess(texts: list[np.ndarray], common: np.ndarray) -> Model:
-    """States that keep to one kind of text, from a few passes over a few texts."""
-    random = np.random.default_rng(0)
-    emits = np.zeros((len(common), STATES))
+def stretches(texts: list[np.ndarray], symbols: int) -> np.ndarray:
+    """Count each symbol by state, where the hash of a stretch of text picks its state."""
+    total = np.zeros(symbols * STATES)
     for text in texts:
-        emits[:, random.integers(STATES)] += np.bincount(text, minlength=len(common))
+        for at in range(0, len(text), STRETCH):
+            part = text[at : at + STRETCH]
+            np.add.at(total, part.astype(np.int64) * STATES + zlib.crc32(part.tobytes()) % STATES, 1)
+    return total.reshape(symbols, STATES)
+
+
+def first_guess(counts: np.ndarray, common: np.ndarray) -> Model:
+    """States that lean towards the words of their stretches.
+
+    The more text there is, the less the states' counts differ; their leaning is
+    brought to one strength, so that the passes can tell them apart at any size.
+    """
+    emit = counts + 50 * common[:, None]
+    lean = np.log(emit / emit.sum(0) / common[:, None])
+    lean /= np.maximum(np.sqrt(common @ lean**2), 1e-9)
     sticky = np.full((STATES, STATES), 1.0) + np.eye(STATES) * 200
-    model = estimate(np.ones(STATES), sticky, emits, common)
-    for _ in range(GUESS_PASSES if texts else 0):
-        model = estimate(*model.expected(texts), common)
+    return estimate(np.ones(STATES), sticky, 1e6 * common[:, None] * np.exp(np.clip(lean, -2, 2)), common)
+
+
+def train(texts: DataFrame, common: np.ndarray, n_tokens: int) -> Model:
+    """Baum-Welch passes over all texts (their ``symbols``) until the likelihood settles."""
+    symbols = len(common)
+    counts = _summed(texts, symbols, lambda part: stretches(part, symbols)) if n_tokens else np.zeros((symbols, STATES))
+    model, last = first_guess(counts, common), -math.inf
+    while n_tokens:
+        model, log = _learn(texts, model, common)
+        if log - last < SETTLED * n_tokens:
+            break
+        last = log
     return model
 
 
@@ -214,11 +244,7 @@ def score(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     coded = stored(rows.mapInArrow(code, CODED.format(kind=kind)), "coded")
     learnt = coded.where("training").select("symbols")
     read = lambda column: [np.frombuffer(x.as_py(), np.uint16) for x in column]
-    short = learnt.where(F.octet_length("symbols") <= 2 * GUESS_TOKENS)
-    guess = short.orderBy(F.xxhash64("symbols")).limit(GUESS_ROWS).toArrow()["symbols"] if total["n"] else []
-    model = first_guess(read(guess), common)
-    for _ in range(PASSES if total["n"] else 0):
-        model = _learn(learnt, model, common)
+    model = train(learnt, common, total["n"])
     final = spark.sparkContext.broadcast(model)
 
     def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,23 +285,33 @@ def score(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     )
 
 
-def _learn(texts: DataFrame, model: Model, common: np.ndarray) -> Model:
-    """One Baum-Welch pass over all texts."""
+def _learn(texts: DataFrame, model: Model, common: np.ndarray) -> tuple[Model, float]:
+    """One Baum-Welch pass over all texts; also their log10 probability before it."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    symbols = len(common)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 + STATES + symbols, STATES))
+    def count(part: list[np.ndarray]) -> np.ndarray:
+        logs: list[float] = []
+        found = shared.value.expected(part, logs)
+        return np.vstack([*found, np.full(STATES, sum(logs))])
+
+    total = _summed(texts, 2 + STATES + len(common), count)
+    return estimate(total[0], total[1 : 1 + STATES], total[1 + STATES : -1], common), float(total[-1, 0])
+
+
+def _summed(texts: DataFrame, lines: int, count: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """The sum of ``count``, which has so many lines and a column for each state, over all texts."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((lines, STATES))
         for batch in (part for whole in batches for part in slices(whole)):
-            part = shared.value.expected([np.frombuffer(x.as_py(), np.uint16) for x in batch["symbols"]])
-            total += np.vstack(part)
+            total += count([np.frombuffer(x.as_py(), np.uint16) for x in batch["symbols"]])
         used = np.flatnonzero(total.any(1))
         columns = [pa.array(used), *(pa.array(c) for c in total[used].T.copy())]
         yield pa.RecordBatch.from_arrays(columns, ["line", *names])
 
     names = [f"s{i}" for i in range(STATES)]
-    parts = texts.mapInArrow(count, "line long, " + ", ".join(f"{n} double" for n in names))
+    parts = texts.mapInArrow(partial, "line long, " + ", ".join(f"{n} double" for n in names))
     summed = parts.groupBy("line").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    total = np.zeros((1 + STATES + symbols, STATES))
+    total = np.zeros((lines, STATES))
     total[summed["line"]] = summed[names]
-    return estimate(total[0], total[1 : 1 + STATES], total[1 + STATES :], common)
+    return total

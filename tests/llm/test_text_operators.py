@@ -140,6 +140,15 @@ def test_scores_of_odd_texts(odd):
     assert hmm.score(odd.limit(0), "doc_id", "text", F.lit(True)).count() == 0
 
 
+def test_states_are_learnt_from_long_texts_too(spark):
+    """Two languages of 50 made-up words each: knowing which one a text is in halves the choice of words."""
+    random = np.random.default_rng(5)
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{n}" for n in random.integers(0, 50, 1500))) for i in range(40)]
+    found = hmm.score(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", F.col("doc_id") < 30)
+    for row in found.where("not training").collect():
+        assert (row.score - row.base_score) / row.n_tokens > 0.9 * math.log10(2)
+
+
 def test_digests_are_of_the_whole_text(spark, small_dir):
     row = jobs.token_digests(spark, small_dir).orderBy("doc_id").first()
     text = jobs.table(spark, small_dir, "documents").where(F.col("doc_id") == row.doc_id).first().text
