@@ -2,7 +2,8 @@
 
 Every job takes ``(spark, base)`` and reads ``<base>/<table>.parquet``.  The
 tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html),
-``embeddings`` (vec_id, embedding) and ``labels`` (doc_id, quality, toxic).
+``embeddings`` (vec_id, embedding), ``labels`` (doc_id, quality, toxic) and
+``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -14,7 +15,21 @@ from pyspark.sql import functions as F
 
 from relaysync.session import new_run_dir
 
-from . import bpe, hmm, html_text, packing, quality, simhash, topk, toxicity, urls, warc
+from . import (
+    bpe,
+    hmm,
+    html_text,
+    importance,
+    lexical,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    topk,
+    toxicity,
+    urls,
+    warc,
+)
 
 SEQUENCE_TOKENS = 2048
 # From this probability on, a document counts as good or as toxic.
@@ -142,3 +157,27 @@ def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
     return found.select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def found_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Count and list the secrets in every text."""
+    spans = table(spark, base, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("spans"))
+    listed = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    plain = secret_scan.KINDS[:3]  # those known by their looks
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return spans.select(
+        "doc_id", *counts, F.sha2(listed(of(*plain)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
+
+
+def resampled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts first."""
+    docs, target = table(spark, base, "documents"), table(spark, base, "benchmark")
+    return importance.resample(docs, target, "doc_id", "text", "text")
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    docs, items = table(spark, base, "documents"), table(spark, base, "benchmark")
+    return lexical.rank(docs, items, "doc_id", "text", "item_id", "text")
