@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from .storage import slices, stored
 from .words import words
 
 # A shard ends with this many documents, or with the document that brings it this many cells.
-SHARD_DOCS = 2048
-SHARD_CELLS = 1_000_000
+SHARD_DOCS = 1024
+SHARD_CELLS = 250_000
 # Queries that visit a shard together, and ranges of each that are halved at a time.
 BLOCK_QUERIES = 500
 WIDTH = 64
@@ -150,11 +151,11 @@ def search_shard(treap: Treap, ids: np.ndarray, query: np.ndarray, row: np.ndarr
 def corpus_size(docs: DataFrame) -> tuple[int, int]:
     """How many documents have terms, and how many terms they have together."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = [len(words(x.as_py())) for batch in batches for part in slices(batch) for x in part["text"]]
         yield pa.RecordBatch.from_pydict({"docs": [np.count_nonzero(lengths)], "terms": [sum(lengths)]})
 
-    found = docs.select("text").mapInArrow(count, "docs long, terms long").agg(F.sum("docs"), F.sum("terms")).first()
+    found = docs.select("text").mapInArrow(measure, "docs long, terms long").agg(F.sum("docs"), F.sum("terms")).first()
     return found[0] or 0, found[1] or 0
 
 
@@ -183,9 +184,7 @@ def build_index(docs: DataFrame, n_docs: int, n_terms: int) -> DataFrame:
             )
 
         def empty() -> tuple[list, list, list, defaultdict]:
-            numbers = defaultdict()
-            numbers.default_factory = numbers.__len__  # a new term gets the next row
-            return [], [], [], numbers
+            return [], [], [], defaultdict(count().__next__)  # a new term gets the next row
 
         ids, rows, impacts, known = empty()
         cells = 0
@@ -270,7 +269,7 @@ def rank(docs: DataFrame, queries: DataFrame, key: str, text: str, item: str, it
     )
     items = stored(items, "queries")
     n_docs, n_terms = corpus_size(rows)
-    index = stored(build_index(rows, n_docs, n_terms), "terms")
+    index = stored(build_index(rows, n_docs, n_terms), "terms", large_rows=True)
     blocks = stored(weighted_queries(items.select("query", "text"), index, n_docs), "blocks")
     # The stated queries meet every shard in blocks: a pair here is thousands of documents
     # and hundreds of queries, and Spark reads both sides in place.

@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame
 from relaysync.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Parquet measures its memory every 100 rows, far too late if a row takes megabytes.
+LARGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.block.size.row.check.min": 1,
+    "parquet.page.size.row.check.min": 1,
+}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     The rows are then computed once, keep their ids and survive lost executors.
+    With ``large_rows``, tasks that write or read them hold only a few at a time.
     """
     path = new_run_dir(df.sparkSession, f"llm/{name}")
-    df.write.parquet(path)
+    df.write.options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
