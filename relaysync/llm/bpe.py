@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Distinct chunks that a worker remembers before it starts afresh.
-CACHED_CHUNKS = 400_000
+from .memory import Cache, remembered
+
+# Encoded chunks that a worker remembers.
+CACHED_BYTES = 64 << 20
 # A space between two visible characters: no split pattern reaches across it.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 # Texts of other characters, or with white space in a row, are cut the careful way:
@@ -83,7 +85,7 @@ class BytePairCoder:
             self.token_bytes[i] = bytes(symbols[c] for c in token)
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        self.known: dict[str, bytes] = {}
+        self.known = Cache(CACHED_BYTES)
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Apply the merges to the bytes of many words at once."""
@@ -150,7 +152,7 @@ class BytePairCoder:
         coded = [ids[p] if p >= 0 else np.array([-1 - p], "<i4").tobytes() for p in parts]
         at = 0
         for chunk, end in zip([*plain, *odd], ends, strict=True):
-            self.known[chunk] = coded[at] if end == at + 1 else b"".join(coded[at:end])
+            self.known.put(chunk, coded[at] if end == at + 1 else b"".join(coded[at:end]))
             at = end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -167,8 +169,7 @@ class BytePairCoder:
                 cut.append(text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0"))
                 plain.update(cut[-1])
         seen = plain | odd
-        if len(self.known) > CACHED_CHUNKS:  # keep those that come back
-            self.known = {c: self.known[c] for c in seen & self.known.keys()}
+        self.known.trim(seen)
         plain, odd = plain.difference(self.known), odd.difference(self.known)
         if "\n" in plain:  # the mark between plain chunks
             plain.remove("\n")
@@ -182,10 +183,9 @@ class BytePairCoder:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
 def coder_of(definition: str) -> BytePairCoder:
-    """One per worker and vocabulary, shared by all its tasks."""
-    return BytePairCoder(definition)
+    """One per worker and vocabulary, shared by its tasks in a row."""
+    return remembered(("byte pairs", definition), lambda: BytePairCoder(definition))
 
 
 def _groups(texts: pa.Array, most: int = 1 << 23) -> Iterator[list[str | None]]:
@@ -229,3 +229,31 @@ def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
             )
 
     return text(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, definition: str) -> Column:
+    """Encode and decode each text in one step, and give only what tells results apart.
+
+    The struct has n_tokens, ids_sha256 (of the decimal ids, joined by commas) and
+    decoded_sha256 (of the decoded text in UTF-8), both in hex.  Neither ids nor
+    decoded texts leave the task, which needs one coder instead of two.
+    """
+    shared = spark.sparkContext.broadcast(definition)
+
+    @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = coder_of(shared.value)
+        for texts in batches:
+            rows = []
+            for group in _groups(texts):
+                for packed in coder.encode(group):
+                    ids = np.frombuffer(packed, "<i4")
+                    listed = ",".join(map(str, ids.tolist()))
+                    rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(coder.decode(ids).encode()).hexdigest()))
+            sizes, coded, decoded = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(coded, pa.string()), pa.array(decoded, pa.string())],
+                ["n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return digests.asNondeterministic()(text)  # so that it runs once a row

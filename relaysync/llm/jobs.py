@@ -49,16 +49,8 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Encode every text, decode it again, and give the digests of ids and text."""
-    definition = vocabulary("byte_bpe_50k.json")
-    coded = table(spark, base, "documents").select(
-        "doc_id", bpe.encode(spark, F.col("text"), definition).alias("ids")
-    )
-    return coded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), definition), 256).alias("decoded_sha256"),
-    )
+    found = bpe.round_trip(spark, F.col("text"), vocabulary("byte_bpe_50k.json"))
+    return table(spark, base, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -101,14 +93,13 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Count words, symbols and repeats of every text, and keep what the trees call good."""
     docs = table(spark, base, "documents")
     trees = quality.train(docs, table(spark, base, "labels"), "doc_id", "text", "quality")
-    stats = docs.select("doc_id", quality.statistics(F.col("text")).alias("stats"))
+    stats = docs.select("doc_id", quality.assess(spark, F.col("text"), trees).alias("stats"))
     failed = quality.base_failed(F.col("stats"))
-    score = quality.score(spark, F.col("stats.rates"), trees)
     return stats.select(
         "doc_id",
         *[f"stats.{c}" for c in quality.COUNTS],
         failed.alias("base_failed"),
-        (~failed & (score >= GOOD_SCORE)).alias("kept"),
+        (~failed & (F.col("stats.score") >= GOOD_SCORE)).alias("kept"),
     ).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .memory import Cache, remembered
 from .storage import slices, stored
 
-# Distinct words that a worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+# Encoded words that a worker remembers.
+CACHED_BYTES = 112 << 20
 # Words given to the library at once; what it returns takes far more memory than ids,
 # and is quicker to make while it fits the processor's caches.
 ENCODED_WORDS = 100
@@ -47,7 +47,7 @@ class WordEncoder:
         self.lower_first = self.tokenizer.encode("ABC", add_special_tokens=False).ids == (
             self.tokenizer.encode("abc", add_special_tokens=False).ids
         )
-        self.known: dict[bytes, bytes] = {}
+        self.known = Cache(CACHED_BYTES)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as packed little-endian 32-bit integers."""
@@ -56,24 +56,22 @@ class WordEncoder:
             (x.lower() if self.lower_first and b"<|" not in x else x).split() if x else [] for x in texts
         ]
         seen = set().union(*cut)
-        if len(self.known) > CACHED_WORDS:  # keep those that come back
-            self.known = {w: self.known[w] for w in seen & self.known.keys()}
+        self.known.trim(seen)
         new = list(seen.difference(self.known))
         for at in range(0, len(new), ENCODED_WORDS):
             words = new[at : at + ENCODED_WORDS]
             texts_of = [w.decode("utf-8", "replace") for w in words]
             for word, coded in zip(words, self.tokenizer.encode_batch_fast(texts_of, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+                self.known.put(word, np.array(coded.ids, "<u4").tobytes())
         known = self.known.__getitem__
         return [b"".join(map(known, words)) for words in cut]
 
 
-@lru_cache(maxsize=2)
 def encoder_of(definition: str) -> WordEncoder:
-    """One per worker and vocabulary, shared by all its tasks."""
+    """One per worker and vocabulary, shared by its tasks in a row."""
     # Spark already gives every core a task; threads of the library would only compete.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(definition)
+    return remembered(("words", definition), lambda: WordEncoder(definition))
 
 
 def pieces(docs: DataFrame, key: str, text: Column, definition: str, capacity: int, end_id: int = 0) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import sample
+from .memory import forget
 
 SAMPLE_ROWS = 20_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -80,18 +81,16 @@ def describe(text: bytes | None) -> tuple[list[int], list[float]]:
     return [n, characters, symbols, repeats, repeated], rates
 
 
-def statistics(text: Column) -> Column:
-    """A struct of the five counts (long) and ``rates``, an array of doubles as in RATES."""
+def rates(text: Column) -> Column:
+    """Each text's rates, an array of doubles in the order of RATES."""
 
-    @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS) + ", rates array<double>")
-    def stats(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<double>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
         for texts in batches:
-            rows = [describe(x.as_py()) for x in texts]
-            counts = np.array([r[0] for r in rows], np.int64).reshape(-1, len(COUNTS))
-            rates = pa.array([r[1] for r in rows], pa.list_(pa.float64()))
-            yield pa.StructArray.from_arrays([*map(pa.array, counts.T.copy()), rates], [*COUNTS, "rates"])
+            yield pa.array([describe(x.as_py())[1] for x in texts], pa.list_(pa.float64()))
 
-    return stats.asNondeterministic()(text.cast("binary"))  # so that it runs once a row
+    return found.asNondeterministic()(text.cast("binary"))  # so that it runs once a row
 
 
 @dataclass
@@ -165,20 +164,25 @@ def fit(x: np.ndarray, y: np.ndarray, monotone: list[int], trees: int = 60, dept
 def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, most: int = SAMPLE_ROWS) -> Trees:
     """Fit the trees on at most ``most`` labelled documents (label 1: good)."""
     chosen = sample(docs, labels, key, text, F.col(label), most)
-    rows = chosen.select("label", statistics(F.col("text")).getField("rates").alias("rates")).toPandas()
+    rows = chosen.select("label", rates(F.col("text")).alias("rates")).toPandas()
     x = np.array(rows["rates"].tolist(), float).reshape(-1, len(RATES))
     return fit(x, rows["label"].to_numpy(float), list(RATES.values()))
 
 
-def score(spark: SparkSession, rates: Column, trees: Trees) -> Column:
-    """The trees' probability that a document is good, from its rates."""
+def assess(spark: SparkSession, text: Column, trees: Trees) -> Column:
+    """A struct of each text's five counts (long) and ``score``, the trees' probability that it is good."""
     shared = spark.sparkContext.broadcast(trees)
 
-    @F.arrow_udf("double")
-    def scores(lists: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(lists.flatten().to_numpy().reshape(-1, len(RATES))))
+    @F.arrow_udf(", ".join(f"{c} long" for c in COUNTS) + ", score double")
+    def assessed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
+        for texts in batches:
+            rows = [describe(x.as_py()) for x in texts]
+            counts = np.array([r[0] for r in rows], np.int64).reshape(-1, len(COUNTS))
+            score = shared.value.score(np.array([r[1] for r in rows], float).reshape(-1, len(RATES)))
+            yield pa.StructArray.from_arrays([*map(pa.array, counts.T.copy()), pa.array(score)], [*COUNTS, "score"])
 
-    return scores(rates)
+    return assessed.asNondeterministic()(text.cast("binary"))  # so that it runs once a row
 
 
 def base_failed(stats: Column) -> Column:

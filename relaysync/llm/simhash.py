@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
+from .memory import forget
 from .storage import stored
 
 BLOCKS = 8
@@ -50,6 +51,7 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget()
         for texts in batches:
             found = [fingerprint(x.as_py(), shingle) for x in texts]
             yield pa.array(np.array(found, np.uint64).view(np.int64))

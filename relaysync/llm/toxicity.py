@@ -11,7 +11,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import sample
+from .memory import remembered
 
 SAMPLE_ROWS = 20_000
 MOST_FEATURES = 8192
@@ -171,11 +173,12 @@ def train(
 
 def score(spark: SparkSession, text: Column, model: Model) -> Column:
     """Probability (double) that each whole text is toxic."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, name = spark.sparkContext.broadcast(model), uuid4().hex
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = remembered(("toxicity", name), lambda: replace(shared.value, known={}))
         for texts in batches:
-            yield pa.array([shared.value.score(x.as_py()) for x in texts], pa.float64())
+            yield pa.array([own.score(x.as_py()) for x in texts], pa.float64())
 
     return scores.asNondeterministic()(text.cast("binary"))  # so that it runs once a row
