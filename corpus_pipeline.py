@@ -16,9 +16,9 @@ from relaysync.llm.storage import stored
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or that the quality trees reject."""
     trees = quality.train(docs, jobs.table(spark, sf_dir, "labels"), "doc_id", "text", "quality")
-    stats = docs.withColumn("__stats", quality.statistics(F.col("text")))
-    good = quality.score(spark, F.col("__stats.rates"), trees) >= jobs.GOOD_SCORE
-    return stats.where(~quality.base_failed(F.col("__stats"))).where(good).drop("__stats")
+    stats = docs.withColumn("__stats", quality.assess(spark, F.col("text"), trees))
+    good = ~quality.base_failed(F.col("__stats")) & (F.col("__stats.score") >= jobs.GOOD_SCORE)
+    return stats.where(good).drop("__stats")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
