@@ -23,7 +23,7 @@ from relaysync.plans import reports
 from relaysync.plans.refresh import PRODUCT_ORDER
 from relaysync.session import materialize, new_run_dir
 from relaysync.sources import sinks
-from relaysync.sources.tables import read_table
+from relaysync.sources.tables import read_table, table_path
 
 # Delivered table and the replicated-table name batches use for its policy.
 POLICY_NAMES = {
@@ -42,7 +42,7 @@ DEFAULT_REPORTS: dict[str, ReportFn] = {
 }
 
 
-def _outcomes(spark: SparkSession, base: str) -> DataFrame:
+def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     batches = read_table(spark, base, "sync_batches")
     zones = clock.service_zones(read_table(spark, base, "services"), read_table(spark, base, "service_stores"))
     return control.request_outcomes(
@@ -52,9 +52,8 @@ def _outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFrame:
     """Batches that run, one row per (batch, policy name): ``sync_id, _key, service_id,
-    local_date, table, policy, _days, live``.  A table that a batch doesn't name
-    has the policy ``none``: its rows load and nothing is purged.  Rows of batches
-    before a service's last full refresh of a table aren't live: it empties the target."""
+    local_ts, local_date, table, policy, _days``.  A table that a batch doesn't name
+    has the policy ``none``: its rows load and nothing is purged."""
     valid = clock.valid_batches(
         read_table(spark, base, "sync_batches"),
         read_table(spark, base, "services"),
@@ -80,8 +79,14 @@ def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFr
         .withColumn("_days", F.when(F.col("policy") == "window", F.col("_n")).otherwise(F.lit(0)))
         .drop("_n")
     )
+    return materialize(tb)
+
+
+def _with_live(tb: DataFrame) -> DataFrame:
+    """Add ``live``: false for batches before their service's last full refresh of the
+    table, which empties the target."""
     last_full = tb.where(F.col("policy") == "full").groupBy("_key", "table").agg(F.max("sync_id").alias("_full"))
-    return materialize(
+    return (
         tb.join(last_full, ["_key", "table"], "left")
         .withColumn("live", F.col("_full").isNull() | (F.col("sync_id") >= F.col("_full")))
         .drop("_full")
@@ -89,8 +94,14 @@ def table_batches(spark: SparkSession, base: str, outcomes: DataFrame) -> DataFr
 
 
 def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Final per-service target of every delivered table (lazy plans)."""
-    tb = table_batches(spark, base, _outcomes(spark, base))
+    """Final per-service target of every delivered table after all requested batches."""
+    return replay_tables(spark, base, table_batches(spark, base, requestrequest_outcomes(spark, base)))
+
+
+def replay_tables(spark: SparkSession, base: str, batches: DataFrame) -> dict[str, DataFrame]:
+    """Per-service target of every delivered table after ``batches`` (lazy plans), whose
+    columns are those of :func:`table_batches`."""
+    tb = _with_live(batches)
 
     def of(table: str) -> DataFrame:
         return tb.where((F.col("table") == POLICY_NAMES[table]) & F.col("live"))
@@ -126,12 +137,13 @@ def refresh_reports(
     service and report, written below ``run``.
     """
     callbacks = DEFAULT_REPORTS if callbacks is None else callbacks
+    registered = read_table(spark, base, "services")
     done = (
         outcomes.where((F.col("phase") == "final") & (F.col("status") == "ok"))
         .groupBy("_key")
         .agg(F.max("sync_id").alias("last_sync_id"))
     )
-    services = read_table(spark, base, "services").select("service_id", F.lower(F.rtrim("service_id")).alias("_key"))
+    services = registered.select("service_id", F.lower(F.rtrim("service_id")).alias("_key"))
     refreshed = services.join(done, "_key")
     parts = []
     for name, fn in callbacks.items():
@@ -152,27 +164,27 @@ def refresh_reports(
 
 def report_refresh_callbacks(spark: SparkSession, base: str) -> DataFrame:
     """After each service's final phase, refresh its reports through the callbacks."""
-    return refresh_reports(spark, base, _outcomes(spark, base), new_run_dir(spark, "reports"))
+    return refresh_reports(spark, base, request_outcomes(spark, base), new_run_dir(spark, "reports"))
 
 
 def sync_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """Run all requested batches end to end; returns rows per service and table.
 
     Order of writes: the audit log of both phases, every table's targets, then
-    the new sync state, then the reports.  A failed run leaves the previous
-    state in place, and a rerun starts from the same inputs.
+    the new sync state, then the reports, which read these targets and this state.
+    A failed run leaves the previous state in place, and a rerun starts from the
+    same inputs.
     """
     run = new_run_dir(spark, "sync_run")
-    outcomes = _outcomes(spark, base)
+    outcomes = request_outcomes(spark, base)
     log = outcomes.select(
         "request_id", "phase", "service_id", "sync_id",
         control.audit_message().alias("message"), F.col("requested_utc").alias("logged_at"),
     )
     sinks.append(log, f"{run}/log", ["phase"])
     summaries = []
-    keys = {"products": "product_id", "check_headers": "check_id", "check_lines": "check_id", "stock_balances": "product_id"}
     for table, target in apply_requested_batches(spark, base).items():
-        written = sinks.write_new(target, f"{run}/{table}", ["target_service"], [keys[table]])
+        written = sinks.write_new(target, table_path(run, table), ["target_service"])
         summaries.append(
             written.groupBy(F.col("target_service").alias("service_id")).agg(
                 F.count(F.lit(1)).alias("rows"), F.max("sync_id").alias("newest_sync_id")
@@ -180,8 +192,8 @@ def sync_batch_end_to_end(spark: SparkSession, base: str) -> DataFrame:
         )
     services = read_table(spark, base, "services")
     state = control.advance_sync_state(services, outcomes.where(F.col("phase") == "final"))
-    sinks.write_new(state, f"{run}/sync_state")
-    sinks.write_new(refresh_reports(spark, base, outcomes, run), f"{run}/report_runs")
+    sinks.write_new(state, table_path(run, "services"))
+    sinks.write_new(refresh_reports(spark, run, outcomes, run), f"{run}/report_runs")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -10,35 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Upper bound on rows per output file, so a hot partition value is split into
 # several files instead of one huge one.
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# Tasks one partition value of a partitioned write is spread over.
-SALT_BUCKETS = 8
 
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "errorifexists",
-    partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
-) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet; ``mode`` is ``errorifexists``, ``append`` or ``overwrite``.
 
-    With ``partition_by`` and ``cluster_by``, rows are hash-partitioned on the
-    partition columns plus a salt taken from the ``cluster_by`` keys: each
-    partition value lands in at most ``SALT_BUCKETS`` tasks (so it gets few
-    files), and a value holding a large share of the rows is still spread over
-    that many tasks.
+    With ``partition_by``, rows of one partition value come together, so that it gets
+    few files.  Adaptive execution splits a large value over as many tasks as its size
+    asks for, and lets one task write many small ones.
     """
-    if partition_by and cluster_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in cluster_by]), F.lit(SALT_BUCKETS))
-        df = df.repartition(*[F.col(c) for c in partition_by], salt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -51,6 +40,16 @@ def read_back(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (full refresh) and return it read back."""
     write_table(df, path, "overwrite", partition_by)
@@ -63,11 +62,9 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return read_back(df, path)
 
 
-def write_new(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-) -> DataFrame:
+def write_new(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a folder that must not exist yet and return it read back."""
-    write_table(df, path, "errorifexists", partition_by, cluster_by)
+    write_table(df, path, "errorifexists", partition_by)
     return read_back(df, path)
 
 

@@ -11,28 +11,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaysync.sources.sinks import read_or_empty
+
 EPOCH = "epoch"
 ATTEMPT = "attempt"
 COMMITS = f"{EPOCH} bigint, {ATTEMPT} string"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``; empty if nothing was written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def commits(spark: SparkSession, path: str) -> DataFrame:
     """The attempt that counts for each epoch written below ``path``."""
-    return _read(spark, f"{path}/_commits", COMMITS)
+    return read_or_empty(spark, f"{path}/_commits", COMMITS)
 
 
 def commit(spark: SparkSession, path: str, epoch_id: int, attempt: str) -> None:
@@ -56,7 +47,7 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: tuple[str
 
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every committed epoch's rows with an ``epoch`` column; empty if nothing was written."""
-    rows = _read(spark, path, f"{schema}, {COMMITS}")
+    rows = read_or_empty(spark, path, f"{schema}, {COMMITS}")
     return rows.join(commits(spark, path), [EPOCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
@@ -68,4 +59,4 @@ def read_latest(spark: SparkSession, path: str, schema: str, before: int | None
     newest = known.orderBy(F.desc(EPOCH)).first()
     if newest is None:
         return spark.createDataFrame([], schema)
-    return _read(spark, f"{path}/{EPOCH}={newest[EPOCH]}/{ATTEMPT}={newest[ATTEMPT]}", schema)
+    return read_or_empty(spark, f"{path}/{EPOCH}={newest[EPOCH]}/{ATTEMPT}={newest[ATTEMPT]}", schema)
