@@ -15,6 +15,7 @@ from relaysync.functions.keys import norm_key
 from relaysync.functions.ordering import greatest_row
 from relaysync.operators import clock, control, replay
 from relaysync.operators.matching import contains_rows, gram_length
+from relaysync.session import materialize
 from relaysync.sources.tables import SCHEMAS
 from relaysync.streaming import epochs
 
@@ -254,29 +255,19 @@ CHECKS_TARGET_SCHEMA = (
     "opened_at timestamp_ntz, closed_at timestamp_ntz, modified_at timestamp_ntz, total decimal(18,2), "
     "guests int, payment_code string, rev_center string"
 )
-# Per service: last applied batch and the epoch holding its current target.
-POINTER_SCHEMA = "_key string, last_applied bigint, target_epoch bigint"
+# Registrations and check rows land in one stream, told apart by ``kind``.
+BATCH, CHECK = "batch", "check"
+HISTORY = f"kind string, {SCHEMAS['check_headers']}, sync_utc timestamp_ntz"
+# The epoch that holds each service's current target.
+POINTERS = "_key string, target_epoch bigint"
 
 
 def _names(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
-def start_check_rows(spark: SparkSession, headers_landing: str, staged: str, checkpoint: str) -> StreamingQuery:
-    """Stage landing check rows (exactly once, partitioned by batch) for the sync step."""
-    rows = read_stream(spark, headers_landing, "check_headers")
-    return (
-        rows.writeStream.format("parquet")
-        .option("path", staged)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("sync_id")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def current_check_targets(spark: SparkSession, out: str, pointers: DataFrame) -> DataFrame:
-    """Each service's target as of its pointer's epoch (``target_service`` + check columns)."""
+def _read_targets(spark: SparkSession, out: str, pointers: DataFrame) -> DataFrame:
+    """Each service's target as of its pointer's epoch (``target_service`` and check columns)."""
     t = epochs.read_all(spark, f"{out}/target", f"{CHECKS_TARGET_SCHEMA}, _svc string")
     p = pointers.select(F.col("_key").alias("_svc"), F.col("target_epoch").alias("epoch"))
     return t.join(p, ["_svc", "epoch"], "left_semi").select(*_names(CHECKS_TARGET_SCHEMA))
@@ -285,7 +276,7 @@ def current_check_targets(spark: SparkSession, out: str, pointers: DataFrame) ->
 def start_check_sync(
     spark: SparkSession,
     batches_landing: str,
-    staged_rows: str,
+    checks_landing: str,
     services: DataFrame,
     stores: DataFrame,
     out: str,
@@ -293,47 +284,40 @@ def start_check_sync(
     days: int = 5,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Apply landing batch registrations to the per-service checks targets.
-
-    Registrations are the markers: a batch applies once its registration lands
-    (its rows are staged first).  Per micro-batch, the new valid batches above
-    each service's last applied sync_id are replayed, in sync_id order, onto
-    that service's current target.  Only the services touched are rewritten,
-    as one epoch partitioned by service; the pointer table, written last, says
-    which epoch holds each service's target, so a crash between the two writes
-    leaves the previous state in force and the rerun of the epoch completes it.
+    """Keep the per-service checks targets current as registrations and check rows land.
+
+    Both are kept as a history, since a batch can land after batches with higher ids, and
+    checks before or after their registration.  A micro-batch adds what landed, finds the
+    services it concerns, and computes only their targets again, from all their batches in
+    sync_id order.  So the targets don't depend on the order in which files land.
+
+    The history, then the targets, then the pointers to them are written, each as one
+    epoch.  After a stop at any point the micro-batch runs again: it skips what is
+    complete, and readers keep the old targets until the pointers are there.
     """
     regs = read_stream(spark, batches_landing, "sync_batches", files_per_trigger)
-    rows_schema = SCHEMAS["check_headers"]
+    checks = read_stream(spark, checks_landing, "check_headers", files_per_trigger)
+    landed = checks.withColumn("kind", F.lit(CHECK)).unionByName(regs.withColumn("kind", F.lit(BATCH)), allowMissingColumns=True)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        pointers = epochs.read_latest(s, f"{out}/pointers", POINTER_SCHEMA, before=epoch_id)
-        valid = clock.valid_batches(batch, services, stores)
-        fresh = valid.join(pointers.select("_key", "last_applied"), "_key", "left").where(
-            F.col("sync_id") > F.coalesce("last_applied", F.lit(-(2**62)))
-        ).drop("last_applied")
-        if fresh.isEmpty():
-            return
-        touched = fresh.select("_key").distinct()
-        current = current_check_targets(s, out, pointers).join(
-            touched.withColumnRenamed("_key", "_t"), F.lower(F.rtrim("target_service")) == F.col("_t"), "left_semi"
-        )
-        rows = s.read.schema(rows_schema).parquet(staged_rows).join(fresh.select("sync_id"), "sync_id", "left_semi")
-        new_target = replay.replay_window_upsert(
-            fresh, rows.distinct(), ["check_id"], ["opened_at", "modified_at"], days, initial=current
-        ).withColumn("_svc", F.lower(F.rtrim("target_service")))
-        epochs.write_epoch(
-            new_target.select(*_names(CHECKS_TARGET_SCHEMA), "_svc"), f"{out}/target", epoch_id, partition_by=("_svc",)
-        )
-        moved = fresh.groupBy("_key").agg(F.max("sync_id").alias("last_applied")).withColumn(
-            "target_epoch", F.lit(epoch_id).cast("bigint")
-        )
-        new_pointers = pointers.join(moved.select("_key"), "_key", "left_anti").unionByName(moved)
-        epochs.write_epoch(new_pointers, f"{out}/pointers", epoch_id)
+        epochs.write_epoch(batch.select(*_names(HISTORY)), f"{out}/history", epoch_id)
+        known = epochs.read_all(s, f"{out}/history", HISTORY).where(F.col(epochs.EPOCH) <= epoch_id)
+        batches = known.where(F.col("kind") == BATCH).select("sync_id", "service_id", "sync_utc")
+        valid = clock.valid_batches(batches, services, stores)
+        new = known.where(F.col(epochs.EPOCH) == epoch_id).select("sync_id").distinct()
+        touched = materialize(valid.join(new, "sync_id", "left_semi").select("_key").distinct())
+        theirs = valid.join(touched, "_key", "left_semi")
+        rows = known.where(F.col("kind") == CHECK).select(*_names(SCHEMAS["check_headers"]))
+        target = replay.replay_window_upsert(theirs, rows, ["check_id"], ["opened_at", "modified_at"], days)
+        target = target.withColumn("_svc", F.lower(F.rtrim("target_service")))
+        epochs.write_epoch(target.select(*_names(CHECKS_TARGET_SCHEMA), "_svc"), f"{out}/target", epoch_id, partition_by=("_svc",))
+        old = epochs.read_latest(s, f"{out}/pointers", POINTERS, before=epoch_id).join(touched, "_key", "left_anti")
+        moved = touched.select("_key", F.lit(epoch_id).cast("bigint").alias("target_epoch"))
+        epochs.write_epoch(old.unionByName(moved), f"{out}/pointers", epoch_id)
 
     return (
-        regs.writeStream.foreachBatch(apply)
+        landed.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -342,7 +326,6 @@ def start_check_sync(
 
 def read_check_targets(spark: SparkSession, out: str) -> DataFrame:
     """The current per-service checks targets, with ``service_id`` the batch's service."""
-    pointers = epochs.read_latest(spark, f"{out}/pointers", POINTER_SCHEMA)
-    t = current_check_targets(spark, out, pointers)
+    t = _read_targets(spark, out, epochs.read_latest(spark, f"{out}/pointers", POINTERS))
     cols = [c for c in _names(CHECKS_TARGET_SCHEMA) if c not in ("target_service", "service_id")]
     return t.select(F.col("target_service").alias("service_id"), *cols)
