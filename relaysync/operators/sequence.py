@@ -86,3 +86,23 @@ def next_value(
     inside = Window.partitionBy(*keys, "_blk").orderBy(order_col)
     j = b.join(carry, [*keys, "_blk"])
     return j.select(*df.columns, F.coalesce(F.lead(order_col).over(inside), F.col("_carry")).alias("_next"))
+
+
+def as_of(
+    asked: DataFrame, versions: DataFrame, keys: Sequence[str], order_col: str, value: str, block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """``keys, order_col, value``: for each different (keys, order_col) of ``asked``, the
+    ``value`` of the newest version that isn't above it, NULL if there is none.
+
+    ``versions`` has one row per (keys, order_col), with ``value`` never NULL.
+    """
+    keys = list(keys)
+    wanted = asked.select(*keys, order_col).distinct().withColumn("_asked", F.lit(True))
+    b = _blocked(versions.select(*keys, order_col, value).join(wanted, [*keys, order_col], "full"), order_col, block)
+    dated = F.when(F.col(value).isNotNull(), F.struct(F.col(order_col).alias("_o"), F.col(value).alias("_v")))
+    last = b.groupBy(*keys, "_blk").agg(F.max_by(dated, F.when(F.col(value).isNotNull(), F.col(order_col))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*keys, "_blk", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = b.withColumn("_now", F.last(value, ignorenulls=True).over(inside)).where("_asked").join(carry, [*keys, "_blk"])
+    return found.select(*keys, order_col, F.coalesce("_now", "_carry._v").alias(value))

@@ -4,6 +4,7 @@ sorted caps, staged loads, clustered layout and code labels."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,23 +28,53 @@ POS_MANIFEST = [
 ]
 
 
+# Entries that depend on other tables: lines of checks in the window, the largest checks,
+# and balances of products changed in the window.
+JOINED_MANIFEST = [
+    mf.ManifestEntry(
+        table="check_lines",
+        fields="check_lines.check_id, check_lines.sync_id, product_id, qty ",
+        join="JOIN check_headers ON check_headers.check_id = check_lines.check_id",
+        filter="check_headers.business_date BETWEEN DATE() - 5 AND DATE()",
+    ),
+    mf.ManifestEntry(
+        table="check_headers", fields="check_id, sync_id, service_id", order="total DESC NULLS LAST, check_id, sync_id", limit="5000"
+    ),
+    mf.ManifestEntry(
+        table="stock_balances",
+        join="JOIN products ON products.product_id = stock_balances.product_id",
+        filter="CAST(products.modified_at AS DATE) BETWEEN DATE() - 5 AND DATE()",
+    ),
+]
+
+
+def _written_extracts(spark: SparkSession, base: str, manifest: list[mf.ManifestEntry], as_of) -> list[tuple[str, DataFrame]]:
+    """Run a manifest and write each entry's extract; returns table names and what was written."""
+    run = new_run_dir(spark, "extracts")
+    extracts = mf.manifest_extract(lambda t: read_table(spark, base, t.lower()), manifest, as_of)
+    return [(e.table, sinks.write_new(df, f"{run}/{i}-{e.table}")) for i, (e, df) in enumerate(extracts)]
+
+
 def manifest_extract(spark: SparkSession, base: str, manifest=None, as_of=AS_OF) -> DataFrame:
     """Run every active manifest entry, write each extract, report rows and columns."""
-    entries = POS_MANIFEST if manifest is None else manifest
-    extracts = mf.manifest_extract(lambda t: read_table(spark, base, t), entries, as_of)
-    run = new_run_dir(spark, "extracts")
-    reports = []
-    for name, df in extracts.items():
-        written = sinks.write_new(df, f"{run}/{name}")
-        reports.append(
-            written.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")
-            )
+    reports = [
+        written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(written.columns)).alias("column_count")
+        )
+        for name, written in _written_extracts(spark, base, POS_MANIFEST if manifest is None else manifest, as_of)
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def manifest_joined_extracts(spark: SparkSession, base: str, manifest=None, as_of=AS_OF) -> DataFrame:
+    """Run entries that join, sort and limit, and report which batches' rows each extract holds."""
+    reports = [
+        written.groupBy(F.lit(name).alias("table_name"), "sync_id").agg(
+            F.count(F.lit(1)).alias("row_count"), F.first(F.lit(",".join(written.columns))).alias("columns")
         )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        for name, written in _written_extracts(spark, base, JOINED_MANIFEST if manifest is None else manifest, as_of)
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def extract_fields(spark: SparkSession, base: str) -> DataFrame:
@@ -59,18 +90,7 @@ def extract_rolling_window(spark: SparkSession, base: str, as_of=AS_OF) -> DataF
 
 def extract_join(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Check lines whose check header falls in the rolling window (lines never multiply)."""
-    entry = mf.ManifestEntry(
-        table="check_lines",
-        join=(
-            "LEFT SEMI JOIN check_headers ON check_lines.check_id = check_headers.check_id "
-            "AND check_headers.business_date BETWEEN DATE() - 5 AND DATE()"
-        ),
-    )
-    sources = {
-        "check_lines": read_table(spark, base, "check_lines"),
-        "check_headers": read_table(spark, base, "check_headers"),
-    }
-    return mf.extract_join(spark, sources, entry, as_of)
+    return mf.extract_join(lambda t: read_table(spark, base, t), JOINED_MANIFEST[0], as_of)
 
 
 def extract_order_limit(spark: SparkSession, base: str, limit: int = 100) -> DataFrame:

@@ -15,8 +15,9 @@ import json
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DATE_TOKEN = re.compile(r"\bDATE\(\s*\)", re.IGNORECASE)
@@ -112,47 +113,66 @@ def sort_keys(order: str) -> list:
     return keys
 
 
+def cap_rows(df: DataFrame, order: str, limit: str) -> DataFrame:
+    """Optional sort and row cap; a cap needs a sort so that the rows kept are defined."""
+    keys, limit = sort_keys(order), (limit or "").strip()
+    if limit and not keys:
+        raise ValueError("a row limit needs an order")
+    ordered = df.orderBy(*keys) if keys else df
+    return ordered.limit(int(limit)) if limit else ordered
+
+
 def extract_order_limit(df: DataFrame, order: str, limit: str) -> DataFrame:
-    """Optional sort and row cap; a cap needs a sort so the rows kept are defined.
+    """Sort and cap as :func:`cap_rows`; capped rows get their ``rank`` in sort order.
 
-    The cap runs as a top-k (each task keeps its best ``limit`` rows, then one
-    merge), and a ``rank`` column numbers the kept rows in sort order.
+    The cap runs as a top-k: each task keeps its best ``limit`` rows, then one merge.
     """
-    order = (order or "").strip()
-    limit = (limit or "").strip()
-    if not limit:
-        return df.orderBy(*sort_keys(order)) if order else df
-    if not order:
-        raise ValueError("a row limit needs an order")
-    keys = sort_keys(order)
-    top = df.orderBy(*keys).limit(int(limit))
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("int"))
+    top = cap_rows(df, order, limit)
+    if not (limit or "").strip():
+        return top
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*sort_keys(order))).cast("int"))
 
 
-def extract_join(spark: SparkSession, sources: Mapping[str, DataFrame], entry: ManifestEntry, as_of) -> DataFrame:
-    """Run an entry whose rows depend on other tables: its join clause and filter are
-    Spark SQL over the named sources (registered as temporary views)."""
-    for name, df in sources.items():
-        df.createOrReplaceTempView(name)
-    sql = f"SELECT {entry.table}.* FROM {entry.table}"
-    if entry.join.strip():
-        sql += f" {bind_date(entry.join, as_of)}"
-    if entry.filter.strip():
-        sql += f" WHERE {bind_date(entry.filter, as_of)}"
-    return spark.sql(sql)
+JOINED_TABLE = re.compile(r"(?:INNER\s+)?JOIN\s+(\w+)\s+ON\s+(.+?)(?=\s(?:INNER\s+)?JOIN\s|$)\s*", re.IGNORECASE | re.DOTALL)
+
 
+def extract_join(reader: Callable[[str], DataFrame], entry: ManifestEntry, as_of) -> DataFrame:
+    """Rows of the entry's table that join to rows of other tables which pass the filter.
 
-def run_entry(df: DataFrame, entry: ManifestEntry, as_of) -> DataFrame:
-    """Filter, project, then order/limit one table as its entry says."""
-    out = extract_rolling_window(df, entry.filter, as_of)
-    out = extract_fields(out, entry.table, entry.fields)
-    if entry.order.strip() or entry.limit.strip():
-        out = extract_order_limit(out, entry.order, entry.limit)
-    return out
+    Each row comes once, however many joined rows pass, and its repeats stay: the joined
+    tables only decide.  The join clause is one or more ``JOIN <table> ON <condition>``.
+    One joined table makes a semi join.  With several, which can depend on each other, the
+    different rows that pass are found first.
+    """
+    clause = entry.join.strip()
+    joined = JOINED_TABLE.findall(clause)
+    if not joined or JOINED_TABLE.sub("", clause):
+        raise ValueError(f"can't read the join of {entry.table!r}: {entry.join!r}")
+    sql = lambda text: "(" + bind_date(text, as_of).replace("{", "{{").replace("}", "}}") + ")"
+    passes = sql(entry.filter.strip() or "true")
+    rows = reader(entry.table)
+    tables = {"own": rows} | {f"t{i}": reader(name) for i, (name, _) in enumerate(joined)}
+    parts = [f"JOIN {{t{i}}} AS {name} ON {sql(condition)}" for i, (name, condition) in enumerate(joined)]
+    select = f"{entry.table}.* FROM {{own}} AS {entry.table}"
+    run = rows.sparkSession.sql
+    if len(parts) == 1:
+        return run(f"SELECT {select} LEFT SEMI {parts[0]} AND {passes}", **tables)
+    found = run(f"SELECT DISTINCT {select} {' '.join(parts)} WHERE {passes}", **tables).alias("found")
+    same = [F.col(f"own.`{c}`").eqNullSafe(F.col(f"found.`{c}`")) for c in rows.columns]
+    return rows.alias("own").join(found, reduce(Column.__and__, same), "left_semi")
+
+
+def run_entry(reader: Callable[[str], DataFrame], entry: ManifestEntry, as_of) -> DataFrame:
+    """Join and filter, sort and cap, then project one table, all as its entry says."""
+    if entry.join.strip():
+        rows = extract_join(reader, entry, as_of)
+    else:
+        rows = extract_rolling_window(reader(entry.table), entry.filter, as_of)
+    return extract_fields(cap_rows(rows, entry.order, entry.limit), entry.table, entry.fields)
 
 
 def manifest_extract(
     reader: Callable[[str], DataFrame], manifest: list[ManifestEntry], as_of
-) -> dict[str, DataFrame]:
-    """Extract every active entry (``active`` compares without case); skip the rest."""
-    return {e.table: run_entry(reader(e.table), e, as_of) for e in manifest if e.is_active}
+) -> list[tuple[ManifestEntry, DataFrame]]:
+    """Every active entry with its extract (``active`` compares without case); the rest is skipped."""
+    return [(e, run_entry(reader, e, as_of)) for e in manifest if e.is_active]

@@ -25,6 +25,8 @@ def _norm(v):
         return ("f", float(f"{v:.9g}"))
     if isinstance(v, int):
         return ("n", format(decimal.Decimal(v).normalize(), "f"))
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, (dt.datetime, dt.date)):
         return ("t", v.isoformat())
     return v

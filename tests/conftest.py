@@ -27,7 +27,7 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="relaysync-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="relaysync-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -51,3 +51,14 @@ def test_prefix_sums(spark, seq, block):
     }
     got = {(r.k, r.o): (r._n_before, r._s_x, r._q_x) for r in sequence.prefix_sums(seq, ["k"], "o", ["x"], block).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 7, 4096])
+def test_as_of_finds_the_newest_version_not_above(spark, block):
+    r = random.Random(3)
+    versions = {(k, o): f"{k}-{o}" for k, o in {(r.randint(0, 3), r.randint(-5, 60)) for _ in range(40)}}
+    asked = [(r.randint(0, 4), r.randint(-9, 70)) for _ in range(80)]
+    known = spark.createDataFrame([(*k, v) for k, v in versions.items()], "k long, o long, v string")
+    found = sequence.as_of(spark.createDataFrame(asked, "k long, o long"), known, ["k"], "o", "v", block).collect()
+    newest = lambda k, o: versions.get((k, max((b for a, b in versions if a == k and b <= o), default=None)))
+    assert sorted((x.k, x.o, x.v) for x in found) == sorted((k, o, newest(k, o)) for k, o in set(asked))
