@@ -109,12 +109,14 @@ def top_k(vectors: DataFrame, key: str, vector: Column, is_query: Column, k: int
 
     ``vector`` is an array of longs.  Rows with a null key, a null vector or null
     components take no part; vectors of another length than the query's are not
-    compared with it.  A key that repeats is one candidate per row, never its own.
+    compared with it.  A key that repeats is one candidate per row, never its own, and asks
+    once, with the greatest of its vectors.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
     index = stored(_packed(rows.select("id", "vector"), None), "index")
-    asked = stored(_packed(rows.where("asks").select("id", "vector"), QUERY_ROWS), "queries")
+    asks = rows.where("asks").groupBy("id").agg(F.max("vector").alias("vector"))
+    asked = stored(_packed(asks, QUERY_ROWS), "queries")
     # The stated queries meet every row, in blocks: a pair here is a shard and a batch,
     # thousands of rows each.  Spark reads both sides in place, without a shuffle.
     pairs = index.crossJoin(asked.select(*[F.col(c).alias(f"query_{c}") for c in asked.columns]))

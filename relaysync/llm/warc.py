@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,15 +75,16 @@ def cut_points(payload: bytes, chunk_bytes: int) -> list[int]:
 
 
 def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> None:
-    """Write planned records below ``path``, which must not exist yet."""
+    """Write planned records below ``path``, which must not exist yet; all carry the time of this call."""
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def chunks(row: dict) -> Iterator[bytes]:
         name, payload = row["key"], row["payload"]
         revisit = row["refers_to"] is not None
         target = (row["url"] or "").replace("\r", "%0D").replace("\n", "%0A")
         http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-        running, start = hashlib.sha1(), 0
-        for number, end in enumerate([0] if revisit else cut_points(payload, chunk_bytes), 1):
+        running, start, ends = hashlib.sha1(), 0, [0] if revisit else cut_points(payload, chunk_bytes)
+        for number, end in enumerate(ends, 1):
             body = payload[start:end]
             running.update(body)
             block = http.encode() + body if number == 1 else body
@@ -90,14 +92,19 @@ def write_archives(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES
             head = [
                 f"WARC-Type: {kind}",
                 f"WARC-Record-ID: <urn:record:{name}:{number}>",
+                f"WARC-Date: {date}",
                 f"WARC-Segment-Number: {number}",
                 f"WARC-Target-URI: {target}",
                 f"WARC-Payload-Digest: sha1:{row['digest']}",
                 f"Digest-So-Far: sha1:{base64.b32encode(running.digest()).decode()}",
                 f"Content-Length: {len(block)}",
             ]
-            if number > 1:
+            if number == 1:
+                head.append("Content-Type: application/http; msgtype=response")
+            else:
                 head.append(f"WARC-Segment-Origin-ID: <urn:record:{name}:1>")
+            if 1 < number == len(ends):
+                head.append(f"WARC-Segment-Total-Length: {len(http) + len(payload)}")
             if revisit:
                 head.append(f"WARC-Refers-To: <urn:record:{row['refers_to']}:1>")
                 head.append("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -145,3 +146,27 @@ def test_pipeline_keeps_one_of_each_copy(spark):
     kept = corpus_pipeline.one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert kept.count() == 3
+
+
+def test_a_repeated_query_asks_once(spark):
+    rows = [(1, [9, 0]), (2, [5, 5]), (3, [1, 1]), (7, [0, 1]), (7, [1, 0])]
+    vectors = spark.createDataFrame(rows, "id long, v array<long>")
+    found = topk.top_k(vectors, "id", F.col("v"), F.col("id") == 7, 2).collect()
+    assert [(r["rank"], r["id"], r["score"]) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 1, 9), (2, 2, 5)]
+
+
+def test_records_carry_the_headers_other_readers_need(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a/", "x" * 100), (2, "http://a/", "y")], "id long, url string, html string")
+    path = str(tmp_path / "archives")
+    warc.write_archives(warc.plan_records(pages, "id", "url", "html"), path, chunk_bytes=40)
+    text = "".join(gzip.decompress(f.read_bytes()).decode() for f in (tmp_path / "archives").glob("*.gz"))
+    records = [r.partition("\r\n\r\n") for r in text.split("WARC/1.0\r\n")[1:]]
+    assert len(records) == 4
+    for head, _, block in records:
+        headers = dict(line.split(": ", 1) for line in head.split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(headers)
+        assert block.removesuffix("\r\n\r\n") == block[: int(headers["Content-Length"])]
+        assert ("Content-Type" in headers) == (headers["WARC-Segment-Number"] == "1")
+    last = [head for head, _, _ in records if "WARC-Segment-Number: 3" in head]
+    total = sum(len(b.removesuffix("\r\n\r\n")) for h, _, b in records if "record:1:" in h)
+    assert len(last) == 1 and f"WARC-Segment-Total-Length: {total}" in last[0]
