@@ -12,7 +12,8 @@ state; reports run last, through callbacks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ POLICY_NAMES = {
     "stock_balances": "STOCK_BALANCES",
 }
 
+# Columns whose dates a window purge looks at.
+DATES = {"products": ["created_at", "modified_at"], "check_headers": ["opened_at", "modified_at"]}
+
 ReportFn = Callable[[SparkSession, str], DataFrame]
 
 # Reports refreshed after a batch's final phase; each returns rows with service_id.
@@ -93,6 +97,20 @@ def _with_live(tb: DataFrame) -> DataFrame:
     )
 
 
+def clip_windows(batches: DataFrame, earliest: dt.date | None) -> DataFrame:
+    """Shorten windows to the dates that rows have, as a replay lists each date of a window.
+
+    A window keeps at least its last two dates, so that it stays one."""
+    reach = F.greatest(F.datediff("local_date", F.lit(earliest)), F.lit(1)) if earliest else F.lit(1)
+    return batches.withColumn("_days", F.least("_days", F.when(F.col("_days") > 0, reach)))
+
+
+def earliest_date(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> dt.date | None:
+    """The first date in any of the tables' columns."""
+    found = [df.select(F.least(*[F.to_date(F.min(c)) for c in columns], F.lit(None).cast("date"))).first()[0] for df, columns in tables]
+    return min((d for d in found if d), default=None)
+
+
 def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Final per-service target of every delivered table after all requested batches."""
     return replay_tables(spark, base, table_batches(spark, base, requestrequest_outcomes(spark, base)))
@@ -101,7 +119,8 @@ def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFra
 def replay_tables(spark: SparkSession, base: str, batches: DataFrame) -> dict[str, DataFrame]:
     """Per-service target of every delivered table after ``batches`` (lazy plans), whose
     columns are those of :func:`table_batches`."""
-    tb = _with_live(batches)
+    dated = [(read_table(spark, base, t), c) for t, c in DATES.items()]
+    tb = _with_live(clip_windows(batches, earliest_date(dated)))
 
     def of(table: str) -> DataFrame:
         return tb.where((F.col("table") == POLICY_NAMES[table]) & F.col("live"))

@@ -45,9 +45,14 @@ def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_check_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Lines that cannot be reported on, written to a side table with their reason."""
-    _, bad = audit.quarantine_lines(read_table(spark, base, "check_lines"), read_table(spark, base, "check_headers"))
-    return sinks.write_new(bad, new_run_dir(spark, "lines_quarantine"))
+    """Lines that cannot be reported on, written to a side table with their reason.
+
+    The other lines are written beside it, for the load.
+    """
+    clean, bad = audit.quarantine_lines(read_table(spark, base, "check_lines"), read_table(spark, base, "check_headers"))
+    run = new_run_dir(spark, "lines_quarantine")
+    sinks.write_new(clean, f"{run}/clean")
+    return sinks.write_new(bad, f"{run}/quarantined")
 
 
 def late_arrivals(spark: SparkSession, base: str, days: int = 5) -> DataFrame:

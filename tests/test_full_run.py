@@ -8,6 +8,7 @@ import random
 import pytest
 
 from relaysync.operators import replay
+from relaysync.plans import end_to_end
 from relaysync.functions.zones import is_region_zone, usable_zone, utc_to_local
 
 DAY = dt.date(2025, 3, 10)
@@ -55,3 +56,13 @@ def test_zone_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "zone string").selectExpr("zone", "timestamp_ntz'2025-01-10 12:00' AS t")
     got = df.select("zone", is_region_zone("zone").alias("ok"), utc_to_local("t", usable_zone("zone")).alias("local")).collect()
     assert {x.zone: (x.ok, x.local and x.local.hour) for x in got} == names
+
+
+def test_windows_end_with_the_data(spark):
+    rows = [(DAY, 0), (DAY, 3), (DAY, 2_000_000_000), (None, 5), (DAY, None)]
+    batches = spark.createDataFrame(rows, "local_date date, _days int")
+    days = lambda first: [r._days for r in end_to_end.clip_windows(batches, first).collect()]
+    assert days(DAY - dt.timedelta(40)) == [0, 3, 40, 1, None]
+    assert days(DAY + dt.timedelta(9)) == days(None) == [0, 1, 1, 1, None]
+    dated = [(batches.where("false"), ["local_date"]), (batches, ["local_date", "local_date"])]
+    assert end_to_end.earliest_date(dated) == DAY and end_to_end.earliest_date(dated[:1]) is None
