@@ -113,7 +113,7 @@ def earliest_date(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> dt.date
 
 def apply_requested_batches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Final per-service target of every delivered table after all requested batches."""
-    return replay_tables(spark, base, table_batches(spark, base, requestrequest_outcomes(spark, base)))
+    return replay_tables(spark, base, table_batches(spark, base, request_outcomes(spark, base)))
 
 
 def replay_tables(spark: SparkSession, base: str, batches: DataFrame) -> dict[str, DataFrame]:
