@@ -56,6 +56,12 @@ def shape(path: Column) -> Column:
     return F.array_join(F.transform(parts, lambda s: F.when(s.rlike(_VARIABLE), "*").otherwise(s)), "/")
 
 
+def differs(count: str) -> Column:
+    """Whether a branch's share of bad URLs in ``count`` is unlike that of all siblings together."""
+    rate, size = F.col("all_bad") / F.col(f"all_{count}"), F.col(count)
+    return (size >= SUPPORT) & (F.abs(F.col("bad") / size - rate) > APART * F.sqrt(rate * (1 - rate) / size))
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
     """The template of each (host, shape): template, labelled, bad, purity, rejected.
 
@@ -74,20 +80,25 @@ def path_templates(urls: DataFrame) -> DataFrame:
         segment = F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit(""))
         nodes = ahead.withColumn("segment", segment)
         branches = nodes.groupBy("host", "template", "segment").agg(
-            F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.count("*").alias("shapes")
+            F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), F.count("*").alias("shapes")
         )
         # No branch can stay apart, here or further down, in a group that is small, has one shape, or is all good or all bad.
         siblings = (
             branches.groupBy("host", "template")
-            .agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.sum("shapes").alias("shapes"))
+            .agg(
+                F.sum("n").alias("all_n"),
+                F.sum("labelled").alias("all_labelled"),
+                F.sum("bad").alias("all_bad"),
+                F.sum("shapes").alias("shapes"),
+            )
             .where((F.col("all_n") >= SUPPORT) & (F.col("shapes") > 1) & F.col("all_bad").between(1, F.col("all_n") - 1))
-            .select("host", "template", "all_n", "all_bad", F.lit(True).alias("mixed"))
+            .select("host", "template", "all_n", "all_labelled", "all_bad", F.lit(True).alias("mixed"))
         )
-        rate = F.col("all_bad") / F.col("all_n")
-        spread = F.sqrt(rate * (1 - rate) / F.col("n"))
+        # Labels of one branch say little of a sibling without any, so both shares must be alike to merge:
+        # that of bad URLs among the labelled ones, and among all.
         apart = (
             branches.join(siblings, ["host", "template"])
-            .where((F.col("n") >= SUPPORT) & (F.abs(F.col("bad") / F.col("n") - rate) > APART * spread))
+            .where(differs("labelled") | differs("n"))
             .select("host", "template", "segment", F.lit(True).alias("apart"))
         )
         step = (
