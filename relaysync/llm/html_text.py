@@ -29,9 +29,6 @@ ARTICLE_SHARE = 0.6
 # aren't judged more mildly.  Texts under LONG characters, such as a table's "yes", recur by chance.
 MANY_PAGES, LONG = 100, 40
 
-# Elements nest no deeper; what lies below belongs to the last one.
-DEEPEST = 300
-
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rb rp rt ruby s samp "
@@ -54,8 +51,11 @@ PARTS = frozenset(
 # Words that may stand beside them, as in "site-footer"; any other, as in "no-sidebar", makes another name.
 BESIDE = frozenset("area bar block box buttons links list section site wrapper".split())
 NAMING = PARTS | BESIDE
-# Parts of other authors, which aren't main text however long they are.
-REPLIES = frozenset("comment comments commentlist disqus replies respond".split())
+# Parts that never wrap the main text, however long they are: replies of readers, notices and adverts.
+ASIDE = frozenset(
+    "ad ads advert advertisement adverts advertising comment comments commentlist consent cookie cookies disqus gdpr "
+    "newsletter notice notices promo promoted promotion replies respond sidebar sponsor sponsored subscribe subscription".split()
+)
 # Start tags that end an open element of the given kinds.
 _BLOCKS = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -65,6 +65,7 @@ CLOSES = dict.fromkeys(_BLOCKS, ("p",)) | {
     "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"),
     "td": ("td", "th", "p"), "th": ("td", "th", "p"), "option": ("option",),
 }
+NONE: frozenset[str] = frozenset()
 LISTS = frozenset("ul ol dl table article section div main body".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-zA-Z!?])[^>]*\Z", re.S
@@ -74,14 +75,18 @@ _UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     name: str
     attributes: str = ""
     children: list[Element | str] = field(default_factory=list)
     digest: int = 0
+    # Characters of text that may be main text, and those of them in links.
     size: int = 0
-    # Whether it holds most of the page's text.
+    linked: int = 0
+    # Whether it holds a title or an article, may hold main text, and holds most of the page's.
+    titled: bool = False
+    counted: bool = False
     central: bool = False
 
 
@@ -89,7 +94,26 @@ def parse(page: str | None) -> Element:
     """The tree of a page; broken and missing tags are repaired much as browsers do."""
     page = page or ""
     root = Element("#page")
-    open_ = [root]
+    open_, names = [root], {"#page": 1}
+
+    def close(wanted: str, inside: frozenset[str] | None) -> None:
+        """End the innermost open element of a name, unless one of ``inside`` (null: any block) lies within it."""
+        if not names.get(wanted):
+            return
+        if open_[-1].name == wanted:
+            open_.pop()
+            names[wanted] -= 1
+            return
+        for depth in range(len(open_) - 1, 0, -1):
+            name = open_[depth].name
+            if name == wanted:
+                for element in open_[depth:]:
+                    names[element.name] -= 1
+                del open_[depth:]
+                return
+            if name not in INLINE if inside is None else name in inside:
+                return
+
     at, end = 0, len(page)
     while at < end:
         token = _TOKEN.search(page, at)
@@ -102,52 +126,66 @@ def parse(page: str | None) -> Element:
         if not name:
             continue
         if token[1]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth].name == name:
-                    del open_[depth:]
-                    break
-                if name in INLINE and open_[depth].name not in INLINE:
-                    break  # a stray end tag doesn't close the block around it
+            # A stray end tag of an inline element doesn't close the block around it.
+            close(name, None if name in INLINE else NONE)
             continue
         for closed in CLOSES.get(name, ()):
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth].name == closed:
-                    del open_[depth:]
-                    break
-                if open_[depth].name in LISTS:
-                    break
+            close(closed, LISTS)
         element = Element(name, token[3])
         open_[-1].children.append(element)
-        if len(open_) == DEEPEST:
-            continue
         if name in RAW:
             stop = re.compile(rf"</{name}[\s/>]", re.I).search(page, at)
             element.children.append(page[at : stop.start() if stop else end])
             at = stop.start() if stop else end
-            open_.append(element)
-        elif name not in VOID and not token[3].endswith("/"):
-            open_.append(element)
+        elif name in VOID or token[3].endswith("/"):
+            continue
+        open_.append(element)
+        names[name] = names.get(name, 0) + 1
     find_centre(root)
     return root
 
 
-def find_centre(root: Element) -> None:
-    """Note which elements hold most of the page's text, so that no class name or form drops it."""
+def leaves_first(root: Element) -> list[Element]:
+    """Every element after all that it holds; without recursion, as pages may nest without end."""
+    found = [root]
+    for element in found:
+        found += [c for c in element.children if isinstance(c, Element)]
+    return found[::-1]
+
 
-    def measure(element: Element) -> int:
+def measure(elements: list[Element], wrapped: bool) -> None:
+    """Add up the text that may be main text.
+
+    A form, or an element named as another part, counts if it wraps a title or an
+    article; with ``wrapped`` it counts without one too.
+    """
+    for element in elements:
+        size, linked, titled = 0, 0, element.name in ("h1", "article", "main")
         for child in element.children:
             if isinstance(child, str):
-                element.size += len(child.strip())
-            elif (child.name == "form" or child.name not in DROPPED) and not (
-                described(child.attributes)[0] or described(child.attributes)[1] & REPLIES
-            ):
-                element.size += measure(child)
-        return element.size
-
-    half, element = measure(root) / 2, root
+                size += len(child.strip())
+            elif child.counted:
+                size += child.size
+                linked += child.linked
+                titled = titled or child.titled
+        element.size, element.titled, element.linked = size, titled, size if element.name == "a" else linked
+        unseen, found = described(element.attributes) if element.attributes else (False, NONE)
+        if unseen or found & ASIDE or element.name == "header" or (element.name in DROPPED and element.name != "form"):
+            element.counted = False
+        else:
+            element.counted = wrapped or element.titled or not (found or element.name == "form")
+
+
+def find_centre(root: Element) -> None:
+    """Note which elements hold most of the page's text, so that no class name or form drops it."""
+    elements = leaves_first(root)
+    measure(elements, False)
+    if root.size == root.linked:  # nothing but links lies outside of forms and named parts
+        measure(elements, True)
+    half, element = root.size / 2, root
     while element:
         element.central = True
-        element = next((c for c in element.children if isinstance(c, Element) and c.size > half), None)
+        element = next((c for c in element.children if isinstance(c, Element) and c.counted and c.size > half), None)
 
 
 @lru_cache(maxsize=1000)
@@ -180,13 +218,13 @@ def marked(element: Element, in_article: bool) -> bool:
     return bool(found - {"header"} if in_article else found)
 
 
-def hashed(element: Element) -> int:
+def hashed(root: Element) -> None:
     """Hash the tree bottom up: tag, attributes, and the children's hashes or texts."""
-    state = xxhash.xxh64(element.name + element.attributes)
-    for child in element.children:
-        state.update(child.strip() if isinstance(child, str) else hashed(child).to_bytes(8))
-    element.digest = state.intdigest()
-    return element.digest
+    for element in leaves_first(root):
+        state = xxhash.xxh64(element.name + element.attributes)
+        for child in element.children:
+            state.update(child.strip() if isinstance(child, str) else child.digest.to_bytes(8))
+        element.digest = state.intdigest()
 
 
 def main_part(root: Element) -> tuple[list[Element], bool]:
@@ -224,29 +262,23 @@ def subtrees(root: Element) -> tuple[int, bool, dict[int, bool]]:
 def text_blocks(part: Element, in_article: bool, template: frozenset[int] | set[int]) -> Iterator[str]:
     """Texts of blocks in page order, without marked elements and template subtrees."""
     pieces: list[str] = []
-
-    def walk(element: Element) -> Iterator[str]:
-        for child in element.children:
-            if isinstance(child, str):
-                pieces.append(html.unescape(child))
-            elif child.digest in template or marked(child, in_article):
-                continue
-            elif child.name in INLINE:
-                yield from walk(child)
-            elif child.name == "br":
-                pieces.append(" ")
-            else:
-                yield from flush()
-                yield from walk(child)
-                yield from flush()
-
-    def flush() -> Iterator[str]:
-        if text := " ".join("".join(pieces).split()):
-            yield text
-        pieces.clear()
-
-    yield from walk(part)
-    yield from flush()
+    ahead: list[Element | str | None] = [None, *reversed(part.children)]  # null ends a block
+    while ahead:
+        item = ahead.pop()
+        if isinstance(item, str):
+            pieces.append(html.unescape(item))
+        elif item is None:
+            if text := " ".join("".join(pieces).split()):
+                yield text
+            pieces.clear()
+        elif item.digest in template or marked(item, in_article):
+            continue
+        elif item.name in INLINE:
+            ahead += reversed(item.children)
+        elif item.name == "br":
+            pieces.append(" ")
+        else:
+            ahead += [None, *reversed(item.children), None]
 
 
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:

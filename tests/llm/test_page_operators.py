@@ -36,6 +36,24 @@ def test_names_of_wrappers_dont_drop_the_article():
         assert html_text.main_text(f"<p>Story</p>{start}Much longer than the story</div>") == "Story", start
 
 
+def test_named_parts_longer_than_the_story_go():
+    long = "<p>Much longer than the story of the day, and of no interest to anyone who reads it</p>"
+    for part in (
+        f"<div class='cookie-notice'>{long}</div>", f"<div class=sidebar>{long}</div>", f"<form action=x>{long}<input></form>",
+        f"<div id=newsletter><form>{long}</form></div>", f"<div class=widget>{long}</div>",
+    ):
+        for page in (f"<p>Story</p>{part}", f"{part}<div><p>Story</p></div>", f"<form><h1>Story</h1>{part}</form>"):
+            assert html_text.main_text(page) == "Story", page
+    assert html_text.main_text("<div class='cookie-notice'>We use cookies</div>") == ""
+    assert html_text.main_text(f"<a href=x>Skip</a><form><p>Story</p><div class=sidebar>{long}</div></form>") == "Skip Story"
+
+
+def test_dropped_parts_go_at_any_depth():
+    for depth in (10, 298, 299, 300, 20_000):
+        page = "<div>" * depth + "Story<script>var secret = 1</script><nav><b>menu</b></nav> ends" + "</div>" * depth
+        assert html_text.main_text(page) == "Story ends", depth
+
+
 def test_site_template_goes(spark):
     rows = [(i, f"http://a.b/{i}", f"<body><div><p>Buy our shoes</p></div><div><p>Story {i} of {i * i}</p></div>") for i in range(20)]
     pages = spark.createDataFrame([*rows, (99, None, None)], "page_id long, url string, html string")
@@ -103,6 +121,16 @@ def test_a_template_of_bad_urls_is_rejected(spark):
     assert {r["shape"]: r.rejected for r in urls.path_templates(df).collect()} == {"shop/*": True, "news/*": False}
 
 
+def test_branches_are_compared_by_their_labelled_urls(spark):
+    kinds = {"shop/*": (5, 5), "news/*": (0, 5)}
+    rows = [("h", shape, int(i < bad) if i < known else None) for shape, (bad, known) in kinds.items() for i in range(400)]
+    rows += [("h", "blog/*", None)] * 30
+    found = urls.path_templates(spark.createDataFrame(rows, "host string, shape string, bad int")).collect()
+    assert {r["shape"]: (r.template, r.labelled, r.bad) for r in found} == {
+        "shop/*": ("/shop/*", 5, 5), "news/*": ("/news/*", 5, 0), "blog/*": ("/*/*", 0, 0),
+    }
+
+
 def test_sections_deep_in_a_path_have_templates_of_their_own(spark):
     shapes = {"*/*/*/casino/*": 1, "*/*/*/news/*": 0, "*/*/*/*/a/b/c/spam/x": 1, "*/*/*/*/a/b/c/ham/x": 0, "*": 0, "": 0}
     rows = [("h", shape, bad) for shape, bad in shapes.items() for _ in range(40)]
