@@ -49,6 +49,20 @@ def prefix_sums(
     )
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, block_col: str, values: Sequence[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to this one in ``order_col`` (unique per key).
+
+    ``block_col`` must rise with ``order_col``; each block is summed in a task of its own.
+    """
+    blocks = [*keys, block_col]
+    earlier = Window.partitionBy(*keys).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = df.groupBy(*blocks).agg(*[F.sum(v).alias(f"_sum_{v}") for v in values])
+    ahead = ahead.select(*blocks, *[F.coalesce(F.sum(f"_sum_{v}").over(earlier), F.lit(0)).alias(f"_ahead_{v}") for v in values])
+    inside = Window.partitionBy(*blocks).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {v: F.col(f"_ahead_{v}") + F.sum(v).over(inside) for v in values}
+    return df.join(ahead, blocks).select(*[totals[c].alias(c) if c in totals else c for c in df.columns])
+
+
 def previous_row(
     df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str], block: int = DEFAULT_BLOCK
 ) -> DataFrame:

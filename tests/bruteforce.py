@@ -145,3 +145,23 @@ def period_append(base):
     for tgt in targets.values():
         out.extend((s, *r.values()) for s, r in tgt)
     return out
+
+
+def check_changes(base):
+    """(service, batch, check, change, row) by comparing each service's target before and after every batch."""
+    cols = columns(base, "check_headers")
+    rest = [c for c in cols if c not in ("check_id", "sync_id", "service_id")]
+    delivered = {}
+    for r in table(base, "check_headers"):
+        delivered.setdefault(r["sync_id"], {})[r["check_id"]] = r
+    targets, out = {}, []
+    for service, sync_id, d in valid_batches(base):
+        before = targets.get(service, {})
+        after = {c: r for c, r in before.items() if not _in_window(r, ["opened_at", "modified_at"], d)}
+        after |= delivered.get(sync_id, {})
+        targets[service] = after
+        for c in before.keys() | after.keys():
+            old, new = (None if side.get(c) is None else _freeze(side[c], rest) for side in (before, after))
+            if old != new:
+                out.append((service, sync_id, c, "added" if old is None else "changed" if new else "removed", *(new or old)))
+    return out
