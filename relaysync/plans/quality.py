@@ -3,7 +3,7 @@ and header-versus-lines reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaysync.operators import audit, clock
@@ -89,3 +89,46 @@ def check_total_reconciliation(spark: SparkSession, base: str) -> DataFrame:
         amt.cast("decimal(38,4)").alias("lines_amount"),
         (F.col("total") - rounded).cast("decimal(38,2)").alias("diff"),
     )
+
+
+def incomplete_runs(headers: DataFrame, lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per service, unbroken runs of days with checks that lack lines or lines that lack their check."""
+    day = F.col("business_date").alias("day")
+    bare = current_checks(headers).join(lines, "check_id", "left_anti").select("service_id", day, "check_id", F.lit(True).alias("bare"))
+    orphans = audit.orphans(lines, headers, ["check_id"]).where("business_date IS NOT NULL")
+    orphans = orphans.select("sync_id", day, "check_id").distinct().join(batches.select("sync_id", "service_id").distinct(), "sync_id")
+    found = bare.unionByName(orphans.select("service_id", "day", "check_id", F.lit(False).alias("bare")))
+    # Days in a row less their number give one date for the whole run.
+    nth = F.row_number().over(Window.partitionBy("service_id").orderBy("day"))
+    runs = found.select("service_id", "day").distinct().withColumn("run", F.date_sub("day", nth))
+    checks = found.join(runs, ["service_id", "day"]).groupBy("service_id", "run", "bare", "check_id")
+    return (
+        checks.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        .groupBy("service_id", "run")
+        .agg(
+            F.min("first").alias("from_date"), F.max("last").alias("to_date"),
+            F.count_if("bare").alias("without_lines"), F.count_if(~F.col("bare")).alias("without_header"),
+        )
+        .drop("run")
+    )
+
+
+def resend_manifests(runs: DataFrame) -> DataFrame:
+    """``service_id, manifest``: an extract manifest for each service that sends its runs of days again."""
+    dates = F.format_string("business_date BETWEEN DATE'%s' AND DATE'%s'", F.col("from_date").cast("string"), F.col("to_date").cast("string"))
+    entries = runs.select(
+        "service_id", "from_date", F.explode(F.array(F.lit("check_headers"), F.lit("check_lines"))).alias("table"), dates.alias("filter")
+    )
+    entry = F.struct("from_date", "table", F.lit("true").alias("active"), F.lit("*").alias("fields"), "filter")
+    # A service has at most one run for every other day.
+    in_order = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e.dropFields("from_date"))
+    return entries.groupBy("service_id").agg(F.to_json(in_order).alias("manifest"))
+
+
+def plan_resends(spark: SparkSession, base: str) -> DataFrame:
+    """Plan which days each service must send again, and write the manifests that ask for them."""
+    names = ("check_headers", "check_lines", "sync_batches")
+    folder = new_run_dir(spark, "resends")
+    runs = sinks.write_new(incomplete_runs(*[read_table(spark, base, t) for t in names]), f"{folder}/runs")
+    sinks.write_new(resend_manifests(runs), f"{folder}/manifests")
+    return runs

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relaysync.functions.ordering import greatest_row
 from relaysync.operators import calendar as cal
+from relaysync.operators import sequence
 from relaysync.operators.codes import code_labels
 from relaysync.plans.common import current_checks, money, sale_lines
 from relaysync.plans.refresh import STOCK_KEY, STOCK_ORDER
@@ -209,3 +210,26 @@ def stock_movement_by_month(spark: SparkSession, base: str) -> DataFrame:
         money(F.sum("qty_out"), 3).alias("qty_out"),
         money(F.sum("cost"), 4).alias("cost"),
     )
+
+
+def peak_occupancy(spark: SparkSession, base: str) -> DataFrame:
+    """The most checks and guests present at one moment of each service's day, and when.
+
+    Arrivals and departures are summed by moment first, then by hour, so a busy day
+    is spread over tasks.
+    """
+    day = ["service_id", "business_date"]
+    guests = F.greatest(F.coalesce("guests", F.lit(0)), F.lit(0)).cast("bigint")
+    moves = F.array(
+        F.struct(F.col("opened_at").alias("at"), F.lit(1).alias("checks"), guests.alias("guests")),
+        F.struct(F.col("closed_at").alias("at"), F.lit(-1).alias("checks"), (-guests).alias("guests")),
+    )
+    moments = (
+        _current(spark, base).where("closed_at > opened_at").select(*day, F.inline(moves))
+        .groupBy(*day, "at").agg(F.sum("checks").alias("checks"), F.sum("guests").alias("guests"))
+        .withColumn("hour", F.struct(F.to_date("at").alias("day"), F.hour("at").alias("hour")))
+    )
+    present = sequence.running_totals(moments, day, "at", "hour", ["checks", "guests"])
+    fullest = F.min(F.struct((-F.col("guests")).alias("guests"), "at"))  # most guests first, then the earliest moment
+    peaks = present.groupBy(*day).agg(F.max("checks").alias("peak_checks"), fullest.alias("fullest"))
+    return peaks.select(*day, "peak_checks", (-F.col("fullest.guests")).alias("peak_guests"), F.col("fullest.at").alias("peak_at"))
