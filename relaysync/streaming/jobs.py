@@ -3,13 +3,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relaysync.functions.keys import norm_key
 from relaysync.functions.ordering import greatest_row
@@ -78,46 +74,50 @@ AUDIT_SCHEMA = (
 # Daily sales kept current as checks are re-sent
 
 DAILY_SCHEMA = "service_id string, business_date date, checks bigint, revenue decimal(38,2)"
-_DELTA_SCHEMA = "service_id string, business_date date, d_checks bigint, d_revenue decimal(38,2), d_totals bigint"
-_CHECK_STATE = "sync_id bigint, service_id string, business_date date, total decimal(18,2)"
+# A check's newest version with the one it replaced, logged by the micro-batch that brought it.
+_VERSION = "sync_id bigint, service_id string, business_date date, total decimal(18,2)"
+_CHANGE_SCHEMA = f"check_id bigint, newest struct<{_VERSION}>, replaced struct<{_VERSION}>"
 
 
-def _check_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per check: when a newer version arrives, retract the old one and add the new."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    best = pdf.loc[pdf["sync_id"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(best["sync_id"]) <= int(old[0]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[1], old[2], -1, None if old[3] is None else -old[3], -1 if old[3] is not None else 0))
-    total = None if pd.isna(best["total"]) else best["total"]
-    rows.append((best["service_id"], best["business_date"], 1, total, 1 if total is not None else 0))
-    state.update((int(best["sync_id"]), best["service_id"], best["business_date"], total))
-    yield pd.DataFrame(rows, columns=["service_id", "business_date", "d_checks", "d_revenue", "d_totals"])
+def _newer_versions(headers: DataFrame, known: DataFrame) -> DataFrame:
+    """Checks that ``headers`` brings a newer version of than ``known``, with the version it replaces.
+
+    Only the range of check ids that landed is read from ``known``.
+    """
+    low, high = headers.agg(F.min("check_id"), F.max("check_id")).first()
+    check = F.col("check_id")
+    landed = headers.select(check, F.struct(*_names(_VERSION)).alias("landed"))
+    earlier = known.where(check.between(low, high) | check.isNull()).select(check, F.col("newest").alias("earlier"))
+    best = landed.unionByName(earlier, allowMissingColumns=True).groupBy(check).agg(
+        F.max("landed").alias("newest"), F.max("earlier").alias("replaced")
+    )
+    newer = F.col("replaced").isNull() | (F.col("newest") > F.col("replaced"))
+    return best.where(F.col("newest").isNotNull() & newer)
 
 
 def start_daily_sales(spark: SparkSession, headers_landing: str, out: str, checkpoint: str) -> StreamingQuery:
     """Daily checks and revenue per service over the current version of every check.
 
-    Per-check state (the newest sync_id seen and the figures it contributed)
-    lives in the state store; a newer version emits a retraction of the old
-    figures and the new ones, so a check whose date changed moves days.  Each
-    micro-batch folds its deltas into the small daily table.
+    Each micro-batch logs the checks it brings a newer version of, with the
+    version replaced.  From that it takes back the old figures and adds the new
+    ones, so a check whose date changed moves days, and folds these deltas into
+    the small daily table.
     """
-    headers = read_stream(spark, headers_landing, "check_headers").select(
-        "check_id", "sync_id", "service_id", "business_date", "total"
-    )
-    deltas = headers.groupBy("check_id").applyInPandasWithState(
-        _check_versions, _DELTA_SCHEMA, _CHECK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    headers = read_stream(spark, headers_landing, "check_headers").select("check_id", *_names(_VERSION))
     totals_schema = "service_id string, business_date date, checks bigint, revenue_sum decimal(38,2), totals bigint"
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        d = batch.groupBy("service_id", "business_date").agg(
-            F.sum("d_checks").alias("dc"), F.sum("d_revenue").alias("dr"), F.sum("d_totals").alias("dt")
+        log = f"{out}/_changes"
+        known = epochs.read_all(s, log, _CHANGE_SCHEMA).where(F.col(epochs.EPOCH) < epoch_id)
+        epochs.write_epoch(_newer_versions(batch, known), log, epoch_id)
+        changes = epochs.read_latest(s, log, _CHANGE_SCHEMA, before=epoch_id + 1)
+        added = changes.select("newest.*", F.lit(1).alias("n"))
+        taken = changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("n"))
+        d = added.union(taken).groupBy("service_id", "business_date").agg(
+            F.sum("n").alias("dc"),
+            F.sum(F.col("total") * F.col("n")).alias("dr"),
+            F.sum(F.when(F.col("total").isNotNull(), F.col("n"))).alias("dt"),
         )
         prev = epochs.read_latest(s, out, totals_schema, before=epoch_id)
         j = prev.join(d, ["service_id", "business_date"], "full")
@@ -131,9 +131,8 @@ def start_daily_sales(spark: SparkSession, headers_landing: str, out: str, check
         epochs.write_epoch(new, out, epoch_id)
 
     return (
-        deltas.writeStream.foreachBatch(fold)
+        headers.writeStream.foreachBatch(fold)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )

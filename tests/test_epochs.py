@@ -67,3 +67,28 @@ def test_a_restarted_stream_is_complete(spark, tmp_path, monkeypatch, made, writ
     monkeypatch.setattr(epochs, "commit", commit)
     jobs.run_available(start())
     assert read().count() == expected
+
+
+def test_daily_sales_follow_check_versions_without_python_per_check(spark, tmp_path, capsys):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    # Made up for the test: (check, batch, date, total), as they land in each micro-batch.
+    landed = [
+        [(1, 5, first, 10), (1, 5, first, 10), (1, 4, second, 99), (2, 5, first, None), (None, 5, second, 3)],
+        [(1, 3, second, 99), (1, 5, first, 10), (2, 6, first, 7), (3, 6, second, 1), (None, 6, second, 4)],
+        [(1, 7, second, 20), (2, 8, first, None), (1, 6, first, 50)],
+    ]
+    expected = [
+        {("s", first, 2, 10), ("s", second, 1, 3)},
+        {("s", first, 2, 17), ("s", second, 2, 5)},
+        {("s", first, 1, None), ("s", second, 3, 25)},
+    ]
+    for i, (rows, days) in enumerate(zip(landed, expected)):
+        df = spark.createDataFrame(rows, "check_id long, sync_id long, business_date date, total int")
+        df = df.selectExpr("check_id", "sync_id", "'s' service_id", "business_date", "cast(total as decimal(18,2)) total")
+        df.write.parquet(f"{landing}/{i}")
+        query = jobs.start_daily_sales(spark, f"{landing}/*", out, checkpoint)
+        jobs.run_available(query)
+        query.explain()
+        assert "Pandas" not in capsys.readouterr().out
+        assert {tuple(r) for r in jobs.read_daily_sales(spark, out).collect()} == days
